@@ -45,13 +45,16 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported stop log: header row, comma separated, every value text.
 
     Columns are named from the header, so later steps bind them by name whatever
-    their order in the file. No type inference: a time of day must stay text.
+    their order in the file. No type inference: a time of day must stay text;
+    blanks around values are kept, since cleaning decides what they mean.
     The reader keeps files splittable (no multi-line records).
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
