@@ -1,4 +1,4 @@
-"""Joining large tables to keyed lookups without unbounded broadcasts."""
+"""Joining large tables to keyed lookups without unbounded broadcasts or hot reducers."""
 
 from __future__ import annotations
 
@@ -6,10 +6,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are broadcast to every task; larger ones are
-# joined by shuffling both sides on the key (adaptive execution then splits
-# partitions of hot keys on the large side).
+# joined by shuffling both sides on the key.
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# In a shuffle join, a key with at least this many rows on the large side is
+# hot: its rows are spread over SALT_BUCKETS reducers instead of one. There
+# can be at most (rows of the large side / HOT_KEY_ROWS) hot keys.
+HOT_KEY_ROWS = 1_000_000
+SALT_BUCKETS = 64
+
+
+def _keys(on: list[str] | str) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def salted_join(
+    left: DataFrame,
+    lookup: DataFrame,
+    on: list[str] | str,
+    how: str = "left",
+    hot_key_rows: int = HOT_KEY_ROWS,
+    salt_buckets: int = SALT_BUCKETS,
+    max_hot_keys: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Shuffle join in which keys that are hot on the left are split over ``salt_buckets`` tasks.
+
+    Hot keys are found exactly by counting the left side per key (partially
+    aggregated before the shuffle). Rows of a hot key get a salt from a hash of
+    the whole row, deterministic so a retried task sends every row to the same
+    place; the lookup's row for that key is copied once per salt. Other keys
+    keep salt 0 and join as usual. Nothing is dropped or sampled.
+    """
+    keys = _keys(on)
+    hot = (
+        left.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"))
+        .filter(F.col("_rows") >= hot_key_rows)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    hot_keys = hot.count()
+    if hot_keys == 0:
+        return left.join(lookup, keys, how)
+    if hot_keys > max_hot_keys:
+        raise ValueError(f"{hot_keys} hot keys exceed the broadcast bound {max_hot_keys}")
+    hot = F.broadcast(hot)
+    salted_left = left.join(hot, keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets)))
+        .otherwise(F.lit(0).cast("long")),
+    ).drop("_hot")
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
+    salted_lookup = (
+        lookup.join(hot, keys, "left")
+        .withColumn("_salt", F.explode(F.coalesce(copies, F.array(F.lit(0).cast("long")))))
+        .drop("_hot")
+    )
+    return salted_left.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
+
 
 def join_lookup(
     left: DataFrame,
@@ -17,13 +70,15 @@ def join_lookup(
     on: list[str] | str,
     how: str = "left",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """Join ``left`` to a lookup keyed by ``on``, broadcasting it only when measured small.
+    """Join ``left`` to a lookup keyed by ``on`` (at most one lookup row per key).
 
     The lookup should be a stored table (or otherwise cheap to count): its row
     count is measured first, and only a lookup within ``max_broadcast_rows`` is
-    broadcast.
+    broadcast. A larger lookup is joined with :func:`salted_join`, which splits
+    keys that are hot on the left side.
     """
-    small = lookup.count() <= max_broadcast_rows
-    right = F.broadcast(lookup) if small else lookup
-    return left.join(right, on, how)
+    if lookup.count() <= max_broadcast_rows:
+        return left.join(F.broadcast(lookup), _keys(on), how)
+    return salted_join(left, lookup, on, how, hot_key_rows=hot_key_rows)
