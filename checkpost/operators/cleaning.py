@@ -19,7 +19,6 @@ from checkpost.functions import (
     parse_age,
     parse_ymd_date,
     strict_flag,
-    strip_whitespace,
 )
 from checkpost.schema import LEDGER_SCHEMA, RAW_ONLY_COLUMNS
 
@@ -237,6 +236,5 @@ __all__ = [
     "drop_empty_columns_sql",
     "load_stop_log",
     "quarantine_stop_log",
-    "strip_whitespace",
     "validate_stop_log",
 ]
