@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from checkpost.functions import contains_ignoring_case, hour_of_day, rate_percent
+from checkpost.functions import contains_ignoring_case, hour_of_day, rate_percent, strip_whitespace
 from checkpost.operators.reports import HOUR_SQL, rate_sql
 
 
@@ -286,3 +286,31 @@ OUTCOME_COUNTS_BY_VIOLATION_SQL = """
 SELECT violation, stop_outcome, count(*) AS stop_count FROM traffic_stops GROUP BY 1, 2
 ORDER BY violation NULLS FIRST, stop_count DESC, stop_outcome NULLS FIRST
 """
+
+
+def search_type_hit_rate(stops: DataFrame) -> DataFrame:
+    """For searched stops, how often each kind of search was drug-related.
+
+    The kind is the search type trimmed and lower-cased, so 'Vehicle Search '
+    and 'VEHICLE SEARCH' are one kind; combined types such as
+    'probable cause,vehicle search' stay a kind of their own.
+    """
+    return (
+        stops.filter(F.col("search_conducted"))
+        .groupBy(F.lower(strip_whitespace("search_type")).alias("search_kind"))
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if(F.col("drugs_related_stop")).alias("drug_found"),
+        )
+        .withColumn("hit_rate_percent", rate_percent("drug_found", "searches"))
+        .orderBy(F.col("searches").desc(), *_keys_asc("search_kind"))
+    )
+
+
+SEARCH_TYPE_HIT_RATE_SQL = f"""
+SELECT search_kind, searches, drug_found, {rate_sql('drug_found', 'searches')} AS hit_rate_percent
+FROM (SELECT lower(trim(search_type, ' \t\n\r\f\v')) AS search_kind, count(*) AS searches,
+             count(*) FILTER (WHERE drugs_related_stop) AS drug_found
+      FROM traffic_stops WHERE search_conducted GROUP BY 1)
+ORDER BY searches DESC, search_kind NULLS FIRST
+"""

@@ -178,6 +178,10 @@ def search_drug_rate_by_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.search_drug_rate_by_race(_stops(spark, tables_dir))
 
 
+def search_type_hit_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breakdowns.search_type_hit_rate(_stops(spark, tables_dir))
+
+
 def flag_outcome_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.flag_outcome_consistency(_stops(spark, tables_dir))
 

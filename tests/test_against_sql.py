@@ -59,6 +59,7 @@ CASES = {
     "profile_columns": (jobs.profile_columns, lookups.PROFILE_COLUMNS_SQL),
     "search_rate_by_race_gender": (jobs.search_rate_by_race_gender, breakdowns.SEARCH_RATE_BY_RACE_GENDER_SQL),
     "search_drug_rate_by_race": (jobs.search_drug_rate_by_race, breakdowns.SEARCH_DRUG_RATE_BY_RACE_SQL),
+    "search_type_hit_rate": (jobs.search_type_hit_rate, breakdowns.SEARCH_TYPE_HIT_RATE_SQL),
     "flag_outcome_consistency": (jobs.flag_outcome_consistency, breakdowns.FLAG_OUTCOME_CONSISTENCY_SQL),
     "hourly_arrest_rate": (jobs.hourly_arrest_rate, breakdowns.HOURLY_ARREST_RATE_SQL),
     "monthly_stops_by_country": (jobs.monthly_stops_by_country, breakdowns.MONTHLY_STOPS_BY_COUNTRY_SQL),
