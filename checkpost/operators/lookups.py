@@ -10,7 +10,12 @@ from checkpost.schema import LEDGER_COLUMNS
 
 def distinct_countries(stops: DataFrame) -> DataFrame:
     """Distinct countries as stored (case, blanks and accents count), NULL included."""
-    return stops.select("country_name").distinct().orderBy(F.col("country_name").asc_nulls_first())
+    return distinct_countries_of(stops.select("country_name").distinct())
+
+
+def distinct_countries_of(groups: DataFrame) -> DataFrame:
+    """From any frame with one row per country (such as grouped counts)."""
+    return groups.select("country_name").orderBy(F.col("country_name").asc_nulls_first())
 
 
 DISTINCT_COUNTRIES_SQL = """
@@ -45,10 +50,14 @@ FROM traffic_stops WHERE country_name = 'Norvania'
 
 def distinct_durations(stops: DataFrame) -> DataFrame:
     """Distinct non-NULL duration labels, as offered by the entry form."""
+    return distinct_durations_of(stops.select("stop_duration").distinct())
+
+
+def distinct_durations_of(groups: DataFrame) -> DataFrame:
+    """From any frame with one row per duration label (such as grouped counts)."""
     return (
-        stops.select("stop_duration")
+        groups.select("stop_duration")
         .filter(F.col("stop_duration").isNotNull())
-        .distinct()
         .orderBy("stop_duration")
     )
 

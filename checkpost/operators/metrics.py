@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from checkpost.functions import contains_ignoring_case
+from checkpost.operators.measures import aggregate
 
 
 def headline_columns() -> list[Column]:
@@ -27,6 +28,16 @@ def headline_metrics(stops: DataFrame) -> DataFrame:
     return stops.agg(*headline_columns())
 
 
+def headline_metrics_of(groups: DataFrame) -> DataFrame:
+    """The headline row from the ungrouped counts (one row)."""
+    return groups.select(
+        F.col("stops").alias("total_stops"),
+        F.col("outcome_arrests").alias("total_arrests"),
+        F.col("outcome_warnings").alias("total_warnings"),
+        F.col("drug_stops").alias("drug_related_stops"),
+    )
+
+
 HEADLINE_METRICS_SQL = """
 SELECT count(*) AS total_stops,
        count(*) FILTER (WHERE lower(stop_outcome) LIKE '%arrest%') AS total_arrests,
@@ -53,18 +64,21 @@ ORDER BY country_name NULLS FIRST
 """
 
 
-def _frequencies(stops: DataFrame, column: str, name: str) -> DataFrame:
+def _frequencies_of(groups: DataFrame, column: str, name: str) -> DataFrame:
     return (
-        stops.filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias(name))
-        .agg(F.count("*").alias("count"))
+        groups.filter(F.col(column).isNotNull())
+        .select(F.col(column).alias(name), F.col("stops").alias("count"))
         .orderBy(F.col("count").desc(), F.col(name).asc())
     )
 
 
 def violation_counts(stops: DataFrame) -> DataFrame:
     """Stops per violation exactly as stored, NULL excluded, most frequent first."""
-    return _frequencies(stops, "violation", "violation")
+    return violation_counts_of(aggregate(stops, ["violation"]))
+
+
+def violation_counts_of(groups: DataFrame) -> DataFrame:
+    return _frequencies_of(groups, "violation", "violation")
 
 
 VIOLATION_COUNTS_SQL = """
@@ -75,7 +89,11 @@ WHERE violation IS NOT NULL GROUP BY violation ORDER BY count DESC, violation
 
 def gender_counts(stops: DataFrame) -> DataFrame:
     """Stops per recorded gender exactly as stored (no trimming), NULL excluded."""
-    return _frequencies(stops, "driver_gender", "gender")
+    return gender_counts_of(aggregate(stops, ["driver_gender"]))
+
+
+def gender_counts_of(groups: DataFrame) -> DataFrame:
+    return _frequencies_of(groups, "driver_gender", "gender")
 
 
 GENDER_COUNTS_SQL = """

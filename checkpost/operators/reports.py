@@ -22,16 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from checkpost.functions import (
-    age_band_five,
-    age_band_seven,
-    duration_tenths,
-    equals_ignoring_case,
-    hour_of_day,
-    mean_tenths_rounded,
-    rate_percent,
-    time_period,
-)
+from checkpost.functions import mean_tenths_rounded, rate_percent
+from checkpost.operators.measures import YOUNG_AGE, aggregate
 from checkpost.operators.ranking import rank_rate_descending
 
 # Shared DuckDB fragments of the check SQL.
@@ -60,10 +52,6 @@ def rate_sql(part: str, whole: str) -> str:
     return f"CAST((20000 * {part} + {whole}) // (2 * {whole}) AS DOUBLE) / 100"
 
 
-def _arrests() -> Column:
-    return F.count_if(F.col("is_arrested"))
-
-
 def _keys_asc(*keys: str) -> list[Column]:
     return [F.col(k).asc_nulls_first() for k in keys]
 
@@ -72,11 +60,18 @@ def _keys_asc(*keys: str) -> list[Column]:
 
 
 def top_drug_vehicles(stops: DataFrame, limit: int = 10) -> DataFrame:
-    """The vehicles with the most drug-related stops, plates as stored."""
-    counts = (
-        stops.filter(F.col("drugs_related_stop"))
-        .groupBy("vehicle_number")
-        .agg(F.count("*").alias("stop_count"))
+    """The vehicles with the most drug-related stops, plates as stored.
+
+    Rows are filtered before grouping, so only vehicles with drug-related
+    stops are shuffled.
+    """
+    drug_rows = stops.filter(F.col("drugs_related_stop"))
+    return top_drug_vehicles_of(aggregate(drug_rows, ["vehicle_number"]), limit)
+
+
+def top_drug_vehicles_of(groups: DataFrame, limit: int = 10) -> DataFrame:
+    counts = groups.filter(F.col("drug_stops") > 0).select(
+        "vehicle_number", F.col("drug_stops").alias("stop_count")
     )
     return counts.orderBy(F.col("stop_count").desc(), *_keys_asc("vehicle_number")).limit(limit)
 
@@ -92,9 +87,13 @@ LIMIT 10
 
 def vehicle_cardinality(stops: DataFrame) -> DataFrame:
     """Exact number of distinct non-NULL plates and the total number of rows."""
-    return stops.agg(
-        F.count_distinct("vehicle_number").alias("unique_vehicles"),
-        F.count("*").alias("total_rows"),
+    return vehicle_cardinality_of(aggregate(stops, ["vehicle_number"]))
+
+
+def vehicle_cardinality_of(groups: DataFrame) -> DataFrame:
+    return groups.agg(
+        F.count("vehicle_number").alias("unique_vehicles"),
+        F.coalesce(F.sum("stops"), F.lit(0)).cast("bigint").alias("total_rows"),
     )
 
 
@@ -108,11 +107,15 @@ FROM traffic_stops
 
 def arrest_rate_by_age(stops: DataFrame) -> DataFrame:
     """Arrest rate (arrest flag) in seven age bands; NULL ages join the oldest band."""
-    out = (
-        stops.groupBy(age_band_seven("driver_age").alias("age_group"))
-        .agg(F.count("*").alias("total_stops"), _arrests().alias("total_arrests"))
-        .withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
-    )
+    return arrest_rate_by_age_of(aggregate(stops, ["age_group_seven"]))
+
+
+def arrest_rate_by_age_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        F.col("age_group_seven").alias("age_group"),
+        F.col("stops").alias("total_stops"),
+        F.col("flag_arrests").alias("total_arrests"),
+    ).withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
     return out.orderBy(F.col("arrest_rate_percent").desc(), *_keys_asc("age_group"))
 
 
@@ -127,11 +130,15 @@ ORDER BY arrest_rate_percent DESC, age_group
 
 def arrest_rate_by_time_period(stops: DataFrame) -> DataFrame:
     """Arrest rate of stops by day (hours 0-17) and night (18-23); unreadable times form a NULL period."""
-    out = (
-        stops.groupBy(time_period(hour_of_day("stop_time")).alias("time_period"))
-        .agg(F.count("*").alias("total_stops"), _arrests().alias("total_arrests"))
-        .withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
-    )
+    return arrest_rate_by_time_period_of(aggregate(stops, ["time_period"]))
+
+
+def arrest_rate_by_time_period_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "time_period",
+        F.col("stops").alias("total_stops"),
+        F.col("flag_arrests").alias("total_arrests"),
+    ).withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
     return out.orderBy(F.col("arrest_rate_percent").desc(), *_keys_asc("time_period"))
 
 
@@ -147,11 +154,16 @@ ORDER BY arrest_rate_percent DESC, time_period NULLS FIRST
 
 def arrest_rate_by_country_violation(stops: DataFrame) -> DataFrame:
     """Arrest rate for each (country, violation) pair present."""
-    out = (
-        stops.groupBy("country_name", "violation")
-        .agg(F.count("*").alias("stop_count"), _arrests().alias("no_of_arrests"))
-        .withColumn("percent_arrest_rate", rate_percent("no_of_arrests", "stop_count"))
-    )
+    return arrest_rate_by_country_violation_of(aggregate(stops, ["country_name", "violation"]))
+
+
+def arrest_rate_by_country_violation_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "country_name",
+        "violation",
+        F.col("stops").alias("stop_count"),
+        F.col("flag_arrests").alias("no_of_arrests"),
+    ).withColumn("percent_arrest_rate", rate_percent("no_of_arrests", "stop_count"))
     return out.orderBy(
         F.col("percent_arrest_rate").desc(), *_keys_asc("country_name", "violation")
     )
@@ -169,11 +181,16 @@ ORDER BY percent_arrest_rate DESC, country_name NULLS FIRST, violation NULLS FIR
 
 def yearly_arrests_by_country(stops: DataFrame) -> DataFrame:
     """Stops, arrests and arrest rate per country and calendar year."""
-    out = (
-        stops.groupBy("country_name", F.year("stop_date").alias("stop_year"))
-        .agg(F.count("*").alias("total_stops"), _arrests().alias("total_arrests"))
-        .withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
-    )
+    return yearly_arrests_by_country_of(aggregate(stops, ["country_name", "stop_year"]))
+
+
+def yearly_arrests_by_country_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "country_name",
+        "stop_year",
+        F.col("stops").alias("total_stops"),
+        F.col("flag_arrests").alias("total_arrests"),
+    ).withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
     return out.orderBy(*_keys_asc("country_name", "stop_year"))
 
 
@@ -189,11 +206,15 @@ ORDER BY country_name NULLS FIRST, stop_year NULLS FIRST
 
 def top_arrest_rate_violations(stops: DataFrame, limit: int = 5) -> DataFrame:
     """The violations with the highest arrest rate, with no minimum group size."""
-    out = (
-        stops.groupBy("violation")
-        .agg(F.count("*").alias("total_count"), _arrests().alias("total_arrest"))
-        .withColumn("arrest_percent", rate_percent("total_arrest", "total_count"))
-    )
+    return top_arrest_rate_violations_of(aggregate(stops, ["violation"]), limit)
+
+
+def top_arrest_rate_violations_of(groups: DataFrame, limit: int = 5) -> DataFrame:
+    out = groups.select(
+        "violation",
+        F.col("stops").alias("total_count"),
+        F.col("flag_arrests").alias("total_arrest"),
+    ).withColumn("arrest_percent", rate_percent("total_arrest", "total_count"))
     return out.orderBy(F.col("arrest_percent").desc(), *_keys_asc("violation")).limit(limit)
 
 
@@ -210,14 +231,16 @@ LIMIT 5
 
 def top_search_rate_race_gender(stops: DataFrame, limit: int = 1) -> DataFrame:
     """The (race, gender) pair with the highest search rate (search flag)."""
-    out = (
-        stops.groupBy("driver_race", "driver_gender")
-        .agg(
-            F.count("*").alias("total_stops"),
-            F.count_if(F.col("search_conducted")).alias("total_searches"),
-        )
-        .withColumn("search_rate_percent", rate_percent("total_searches", "total_stops"))
-    )
+    return top_search_rate_race_gender_of(aggregate(stops, ["driver_race", "driver_gender"]), limit)
+
+
+def top_search_rate_race_gender_of(groups: DataFrame, limit: int = 1) -> DataFrame:
+    out = groups.select(
+        "driver_race",
+        "driver_gender",
+        F.col("stops").alias("total_stops"),
+        F.col("flag_searches").alias("total_searches"),
+    ).withColumn("search_rate_percent", rate_percent("total_searches", "total_stops"))
     return out.orderBy(
         F.col("search_rate_percent").desc(), *_keys_asc("driver_race", "driver_gender")
     ).limit(limit)
@@ -236,14 +259,15 @@ LIMIT 1
 
 def top_search_country(stops: DataFrame, limit: int = 1) -> DataFrame:
     """The country with the most searched stops (by count, not rate)."""
-    out = (
-        stops.groupBy("country_name")
-        .agg(
-            F.count("*").alias("stop_count"),
-            F.count_if(F.col("search_conducted")).alias("count_of_search_conducted"),
-        )
-        .withColumn("percent_of_sc", rate_percent("count_of_search_conducted", "stop_count"))
-    )
+    return top_search_country_of(aggregate(stops, ["country_name"]), limit)
+
+
+def top_search_country_of(groups: DataFrame, limit: int = 1) -> DataFrame:
+    out = groups.select(
+        "country_name",
+        F.col("stops").alias("stop_count"),
+        F.col("flag_searches").alias("count_of_search_conducted"),
+    ).withColumn("percent_of_sc", rate_percent("count_of_search_conducted", "stop_count"))
     return out.orderBy(
         F.col("count_of_search_conducted").desc(), *_keys_asc("country_name")
     ).limit(limit)
@@ -260,18 +284,14 @@ LIMIT 1
 """
 
 
-def _vehicle_search_or_arrest_outcome() -> Column:
-    return equals_ignoring_case("search_type", "vehicle search") | equals_ignoring_case(
-        "stop_outcome", "arrest"
-    )
-
-
 def search_or_arrest_counts(stops: DataFrame) -> DataFrame:
     """Stops per violation with a vehicle search or an outcome equal to arrest."""
-    out = (
-        stops.filter(_vehicle_search_or_arrest_outcome())
-        .groupBy("violation")
-        .agg(F.count("*").alias("stop_count"))
+    return search_or_arrest_counts_of(aggregate(stops, ["violation"]))
+
+
+def search_or_arrest_counts_of(groups: DataFrame) -> DataFrame:
+    out = groups.filter(F.col("search_or_arrest_outcome") > 0).select(
+        "violation", F.col("search_or_arrest_outcome").alias("stop_count")
     )
     return out.orderBy(F.col("stop_count").desc(), *_keys_asc("violation"))
 
@@ -287,17 +307,17 @@ ORDER BY stop_count DESC, violation NULLS FIRST
 
 def search_or_arrest_rate(stops: DataFrame, limit: int = 10) -> DataFrame:
     """The violations with the highest share of stops with a vehicle search or the arrest flag."""
-    hit = equals_ignoring_case("search_type", "vehicle search") | F.col("is_arrested")
-    out = (
-        stops.groupBy("violation")
-        .agg(
-            F.count("*").alias("total_stops"),
-            F.count_if(hit).alias("stops_with_search_or_arrest"),
-        )
-        .withColumn(
-            "percent_searched_or_arrested",
-            rate_percent("stops_with_search_or_arrest", "total_stops"),
-        )
+    return search_or_arrest_rate_of(aggregate(stops, ["violation"]), limit)
+
+
+def search_or_arrest_rate_of(groups: DataFrame, limit: int = 10) -> DataFrame:
+    out = groups.select(
+        "violation",
+        F.col("stops").alias("total_stops"),
+        F.col("search_or_arrest_flag").alias("stops_with_search_or_arrest"),
+    ).withColumn(
+        "percent_searched_or_arrested",
+        rate_percent("stops_with_search_or_arrest", "total_stops"),
     )
     return out.orderBy(
         F.col("percent_searched_or_arrested").desc(), *_keys_asc("violation")
@@ -324,16 +344,20 @@ def violation_rate_ranks(stops: DataFrame) -> DataFrame:
     (ties share a rank, gaps follow), computed over the bounded set of distinct
     rounded rates rather than by sorting every violation in one task.
     """
-    searched = F.lower(F.col("search_type")).isin("vehicle search", "frisk")
-    per_violation = (
-        stops.groupBy("violation")
-        .agg(
-            F.count_if(searched).alias("total_searched"),
-            F.sum(F.col("is_arrested").cast("int")).cast("bigint").alias("total_arrested"),
-            F.count("*").alias("total_stops"),
-        )
-        .withColumn("search_rate", rate_percent("total_searched", "total_stops"))
-        .withColumn("arrest_rate", rate_percent("total_arrested", "total_stops"))
+    return violation_rate_ranks_of(aggregate(stops, ["violation"]))
+
+
+def violation_rate_ranks_of(groups: DataFrame) -> DataFrame:
+    per_violation = groups.select(
+        "violation",
+        F.col("vehicle_or_frisk").alias("total_searched"),
+        F.col("arrested_sum").alias("total_arrested"),
+        F.col("stops").alias("total_stops"),
+    ).withColumns(
+        {
+            "search_rate": rate_percent("total_searched", "total_stops"),
+            "arrest_rate": rate_percent("total_arrested", "total_stops"),
+        }
     )
     ranked = rank_rate_descending(per_violation, "search_rate", "search_rank")
     ranked = rank_rate_descending(ranked, "arrest_rate", "arrest_rank")
@@ -370,7 +394,11 @@ ORDER BY search_rate DESC, arrest_rate DESC, violation NULLS FIRST
 
 def gender_by_country(stops: DataFrame) -> DataFrame:
     """Stops per country and recorded gender."""
-    out = stops.groupBy("country_name", "driver_gender").agg(F.count("*").alias("driver_count"))
+    return gender_by_country_of(aggregate(stops, ["country_name", "driver_gender"]))
+
+
+def gender_by_country_of(groups: DataFrame) -> DataFrame:
+    out = groups.select("country_name", "driver_gender", F.col("stops").alias("driver_count"))
     return out.orderBy(*_keys_asc("country_name", "driver_gender"))
 
 
@@ -383,8 +411,14 @@ ORDER BY country_name NULLS FIRST, driver_gender NULLS FIRST
 
 def violations_by_race_age(stops: DataFrame) -> DataFrame:
     """Recorded (non-NULL) violations per race and five age bands; NULL ages join the oldest band."""
-    out = stops.groupBy("driver_race", age_band_five("driver_age").alias("age_group")).agg(
-        F.count("violation").alias("total_violations")
+    return violations_by_race_age_of(aggregate(stops, ["driver_race", "age_group_five"]))
+
+
+def violations_by_race_age_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "driver_race",
+        F.col("age_group_five").alias("age_group"),
+        F.col("recorded_violations").alias("total_violations"),
     )
     return out.orderBy(F.col("total_violations").desc(), *_keys_asc("driver_race", "age_group"))
 
@@ -398,12 +432,18 @@ ORDER BY total_violations DESC, driver_race NULLS FIRST, age_group
 
 def demographics_by_country(stops: DataFrame) -> DataFrame:
     """Stops per country, gender, race and five age bands."""
-    out = stops.groupBy(
+    dims = ["country_name", "driver_gender", "driver_race", "age_group_five"]
+    return demographics_by_country_of(aggregate(stops, dims))
+
+
+def demographics_by_country_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
         "country_name",
         "driver_gender",
         "driver_race",
-        age_band_five("driver_age").alias("age_group"),
-    ).agg(F.count("*").alias("total_count"))
+        F.col("age_group_five").alias("age_group"),
+        F.col("stops").alias("total_count"),
+    )
     return out.orderBy(
         F.col("total_count").desc(),
         *_keys_asc("country_name", "driver_gender", "driver_race", "age_group"),
@@ -418,12 +458,16 @@ ORDER BY total_count DESC, country_name NULLS FIRST, driver_gender NULLS FIRST,
 """
 
 
-def young_driver_violations(stops: DataFrame, under: int = 25) -> DataFrame:
+def young_driver_violations(stops: DataFrame, under: int = YOUNG_AGE) -> DataFrame:
     """Violations of drivers younger than ``under``; NULL ages are left out."""
-    out = (
-        stops.filter(F.col("driver_age") < under)
-        .groupBy("violation")
-        .agg(F.count("*").alias("num_stops"))
+    young = stops.filter(F.col("driver_age") < under)
+    return young_driver_violations_of(aggregate(young, ["violation"]))
+
+
+def young_driver_violations_of(groups: DataFrame) -> DataFrame:
+    """From groups whose ``young_stops`` counts drivers below the standard age."""
+    out = groups.filter(F.col("young_stops") > 0).select(
+        "violation", F.col("young_stops").alias("num_stops")
     )
     return out.orderBy(F.col("num_stops").desc(), *_keys_asc("violation"))
 
@@ -440,14 +484,15 @@ ORDER BY num_stops DESC, violation NULLS FIRST
 
 def drug_rate_by_country(stops: DataFrame) -> DataFrame:
     """Drug-related stop rate of every country."""
-    out = (
-        stops.groupBy("country_name")
-        .agg(
-            F.count("*").alias("total_stops"),
-            F.count_if(F.col("drugs_related_stop")).alias("drug_related_stops"),
-        )
-        .withColumn("rate_of_percent", rate_percent("drug_related_stops", "total_stops"))
-    )
+    return drug_rate_by_country_of(aggregate(stops, ["country_name"]))
+
+
+def drug_rate_by_country_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "country_name",
+        F.col("stops").alias("total_stops"),
+        F.col("drug_stops").alias("drug_related_stops"),
+    ).withColumn("rate_of_percent", rate_percent("drug_related_stops", "total_stops"))
     return out.orderBy(F.col("rate_of_percent").desc(), *_keys_asc("country_name"))
 
 
@@ -465,9 +510,11 @@ ORDER BY rate_of_percent DESC, country_name NULLS FIRST
 
 def busiest_hour(stops: DataFrame, limit: int = 1) -> DataFrame:
     """The hour of day with the most stops; unreadable times form a NULL hour."""
-    out = stops.groupBy(hour_of_day("stop_time").alias("hour_of_day")).agg(
-        F.count("*").alias("total_stops")
-    )
+    return busiest_hour_of(aggregate(stops, ["hour_of_day"]), limit)
+
+
+def busiest_hour_of(groups: DataFrame, limit: int = 1) -> DataFrame:
+    out = groups.select("hour_of_day", F.col("stops").alias("total_stops"))
     return out.orderBy(F.col("total_stops").desc(), *_keys_asc("hour_of_day")).limit(limit)
 
 
@@ -481,12 +528,18 @@ LIMIT 1
 
 def stops_by_year_month_hour(stops: DataFrame) -> DataFrame:
     """Stops per calendar year, English month name and hour of day."""
-    out = stops.groupBy(
-        F.year("stop_date").alias("stop_year"),
-        F.date_format("stop_date", "MMMM").alias("stop_month"),
-        hour_of_day("stop_time").alias("stop_hour"),
-        F.month("stop_date").alias("month_number"),
-    ).agg(F.count("*").alias("total_count"))
+    dims = ["stop_year", "month_name", "hour_of_day", "month_number"]
+    return stops_by_year_month_hour_of(aggregate(stops, dims))
+
+
+def stops_by_year_month_hour_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "stop_year",
+        F.col("month_name").alias("stop_month"),
+        F.col("hour_of_day").alias("stop_hour"),
+        F.col("stops").alias("total_count"),
+        "month_number",
+    )
     return out.orderBy(*_keys_asc("stop_year", "month_number", "stop_hour")).drop("month_number")
 
 
@@ -506,9 +559,13 @@ def avg_duration_by_violation(stops: DataFrame) -> DataFrame:
     0-15 Min counts 7.5, 16-30 Min 23 and 30+ Min 35 minutes; other labels are
     skipped. The mean is kept exact by summing tenths of minutes.
     """
-    tenths = duration_tenths("stop_duration")
-    out = stops.groupBy("violation").agg(
-        mean_tenths_rounded(F.sum(tenths), F.count(tenths)).alias("avg_stop_duration")
+    return avg_duration_by_violation_of(aggregate(stops, ["violation"]))
+
+
+def avg_duration_by_violation_of(groups: DataFrame) -> DataFrame:
+    out = groups.select(
+        "violation",
+        mean_tenths_rounded("duration_tenths", "timed_stops").alias("avg_stop_duration"),
     )
     return out.orderBy(F.col("avg_stop_duration").desc_nulls_last(), *_keys_asc("violation"))
 

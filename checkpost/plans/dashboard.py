@@ -1,11 +1,18 @@
-"""Recompute and store every dashboard figure from the ledger.
+"""Recompute and store every dashboard figure from the ledger in one pass.
 
 The dashboard shows headline counts, two charts, the filter lookups, the twenty
-reports and the prediction lookups. A refresh computes each figure from the
-stored ledger and writes it as its own table under one run folder, then
-returns a manifest (figure, path, rows). Figures are submitted as concurrent
-Spark jobs so small aggregations share the cluster instead of queueing; each
-reads only the ledger columns it needs.
+reports and the prediction lookups. All grouped figures are made of the same
+per-group counts (:mod:`checkpost.operators.measures`), so a refresh computes
+them for every dimension set the figures need with one grouping-sets
+aggregation: the ledger is scanned once, rows are expanded per set and
+partially aggregated before a single shuffle. The result (the "count cube") is
+stored partitioned by grouping id, and each figure is finished from its own
+slice, which partition pruning reads alone. The two prediction lookups need
+modes, not counts, and are aggregated separately.
+
+Every figure is written as its own table under one run folder; the refresh
+returns a manifest (figure, path, rows). Figures are finished as concurrent
+Spark jobs since each reads only a small slice.
 """
 
 from __future__ import annotations
@@ -17,36 +24,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from checkpost.operators import lookups, metrics, prediction, reports
+from checkpost.operators.measures import cube_slice, grouping_sets
 from checkpost.session import new_table_path
 from checkpost.sources import read_ledger
 
-# Every figure of the dashboard, by name.
-FIGURES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "headline_metrics": metrics.headline_metrics,
-    "violation_counts": metrics.violation_counts,
-    "gender_counts": metrics.gender_counts,
-    "distinct_countries": lookups.distinct_countries,
-    "distinct_durations": lookups.distinct_durations,
-    "top_drug_vehicles": reports.top_drug_vehicles,
-    "vehicle_cardinality": reports.vehicle_cardinality,
-    "arrest_rate_by_age": reports.arrest_rate_by_age,
-    "gender_by_country": reports.gender_by_country,
-    "top_search_rate_race_gender": reports.top_search_rate_race_gender,
-    "busiest_hour": reports.busiest_hour,
-    "avg_duration_by_violation": reports.avg_duration_by_violation,
-    "arrest_rate_by_time_period": reports.arrest_rate_by_time_period,
-    "search_or_arrest_counts": reports.search_or_arrest_counts,
-    "young_driver_violations": reports.young_driver_violations,
-    "search_or_arrest_rate": reports.search_or_arrest_rate,
-    "drug_rate_by_country": reports.drug_rate_by_country,
-    "arrest_rate_by_country_violation": reports.arrest_rate_by_country_violation,
-    "top_search_country": reports.top_search_country,
-    "yearly_arrests_by_country": reports.yearly_arrests_by_country,
-    "violations_by_race_age": reports.violations_by_race_age,
-    "stops_by_year_month_hour": reports.stops_by_year_month_hour,
-    "violation_rate_ranks": reports.violation_rate_ranks,
-    "demographics_by_country": reports.demographics_by_country,
-    "top_arrest_rate_violations": reports.top_arrest_rate_violations,
+# Figures finished from grouped counts: name -> (dimensions, finisher).
+COUNT_FIGURES: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame]]] = {
+    "headline_metrics": ([], metrics.headline_metrics_of),
+    "violation_counts": (["violation"], metrics.violation_counts_of),
+    "gender_counts": (["driver_gender"], metrics.gender_counts_of),
+    "distinct_countries": (["country_name"], lookups.distinct_countries_of),
+    "distinct_durations": (["stop_duration"], lookups.distinct_durations_of),
+    "top_drug_vehicles": (["vehicle_number"], reports.top_drug_vehicles_of),
+    "vehicle_cardinality": (["vehicle_number"], reports.vehicle_cardinality_of),
+    "arrest_rate_by_age": (["age_group_seven"], reports.arrest_rate_by_age_of),
+    "gender_by_country": (["country_name", "driver_gender"], reports.gender_by_country_of),
+    "top_search_rate_race_gender": (["driver_race", "driver_gender"], reports.top_search_rate_race_gender_of),
+    "busiest_hour": (["hour_of_day"], reports.busiest_hour_of),
+    "avg_duration_by_violation": (["violation"], reports.avg_duration_by_violation_of),
+    "arrest_rate_by_time_period": (["time_period"], reports.arrest_rate_by_time_period_of),
+    "search_or_arrest_counts": (["violation"], reports.search_or_arrest_counts_of),
+    "young_driver_violations": (["violation"], reports.young_driver_violations_of),
+    "search_or_arrest_rate": (["violation"], reports.search_or_arrest_rate_of),
+    "drug_rate_by_country": (["country_name"], reports.drug_rate_by_country_of),
+    "arrest_rate_by_country_violation": (["country_name", "violation"], reports.arrest_rate_by_country_violation_of),
+    "top_search_country": (["country_name"], reports.top_search_country_of),
+    "yearly_arrests_by_country": (["country_name", "stop_year"], reports.yearly_arrests_by_country_of),
+    "violations_by_race_age": (["driver_race", "age_group_five"], reports.violations_by_race_age_of),
+    "stops_by_year_month_hour": (
+        ["stop_year", "month_name", "hour_of_day", "month_number"],
+        reports.stops_by_year_month_hour_of,
+    ),
+    "violation_rate_ranks": (["violation"], reports.violation_rate_ranks_of),
+    "demographics_by_country": (
+        ["country_name", "driver_gender", "driver_race", "age_group_five"],
+        reports.demographics_by_country_of,
+    ),
+    "top_arrest_rate_violations": (["violation"], reports.top_arrest_rate_violations_of),
+}
+
+# Figures that need more than counts.
+MODE_FIGURES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "cohort_modes": prediction.cohort_modes,
     "gender_modes": prediction.gender_modes,
 }
@@ -60,18 +78,43 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def count_sets() -> list[list[str]]:
+    """The distinct dimension sets the count figures need."""
+    seen: dict[tuple[str, ...], list[str]] = {}
+    for dims, _ in COUNT_FIGURES.values():
+        seen.setdefault(tuple(dims), dims)
+    return list(seen.values())
+
+
+def store_count_cube(stops: DataFrame, path: str) -> tuple[DataFrame, list[str]]:
+    """Compute the counts of every set in one pass, store them by grouping id, read them back."""
+    cube, all_dims = grouping_sets(stops, count_sets())
+    cube.write.mode("errorifexists").partitionBy("grouping_id").parquet(path)
+    return stops.sparkSession.read.parquet(path), all_dims
+
+
+def figures_from_cube(cube: DataFrame, all_dims: list[str]) -> dict[str, DataFrame]:
+    """Every count figure, finished from its slice of a stored cube."""
+    return {
+        name: finish(cube_slice(cube, all_dims, dims)) for name, (dims, finish) in COUNT_FIGURES.items()
+    }
+
+
 def refresh_dashboard(stops: DataFrame, run_path: str, parallelism: int = 8) -> DataFrame:
     """Compute and store every figure under ``run_path``; return the manifest."""
     spark = stops.sparkSession
+    cube, all_dims = store_count_cube(stops, f"{run_path}/_counts")
+    figures = figures_from_cube(cube, all_dims)
+    figures.update({name: build(stops) for name, build in MODE_FIGURES.items()})
 
-    def store(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, str, int]:
+    def store(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, figure = item
         path = f"{run_path}/{name}"
-        figure(stops).write.mode("errorifexists").parquet(path)
+        figure.write.mode("errorifexists").parquet(path)
         return name, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        manifest = list(pool.map(store, FIGURES.items()))
+        manifest = list(pool.map(store, figures.items()))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
