@@ -13,6 +13,7 @@ from checkpost.functions.expressions import (
     history_gender_key,
     hour_of_day,
     is_missing,
+    is_whole_number,
     mean_tenths_rounded,
     missing_to_null,
     parse_age,
@@ -39,6 +40,7 @@ __all__ = [
     "history_gender_key",
     "hour_of_day",
     "is_missing",
+    "is_whole_number",
     "mean_tenths_rounded",
     "missing_to_null",
     "parse_age",

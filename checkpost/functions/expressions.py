@@ -74,6 +74,11 @@ def parse_ymd_date(c: Column | str) -> Column:
     return F.when(value.rlike(YMD_PATTERN), F.try_to_date(value, "yyyy-M-d"))
 
 
+def is_whole_number(c: Column | str) -> Column:
+    """True when the text, blanks stripped, is a whole number (range not checked)."""
+    return strip_whitespace(_col(c)).rlike(WHOLE_NUMBER_PATTERN)
+
+
 def parse_age(c: Column | str) -> Column:
     """A whole number of years, with optional zero fraction and padding, else NULL."""
     value = strip_whitespace(missing_to_null(c))

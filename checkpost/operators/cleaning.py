@@ -15,6 +15,7 @@ from checkpost.functions import (
     MISSING_TOKENS,
     arrest_flag,
     is_missing,
+    is_whole_number,
     missing_to_null,
     parse_age,
     parse_ymd_date,
@@ -171,7 +172,8 @@ def validate_stop_log(raw: DataFrame) -> DataFrame:
     """One row per (raw row, column that cannot be read): the raw row plus ``failed_column``.
 
     Missing values are never failures. A date fails when it is not a real
-    year-month-day date, an age when it is not a whole number, a flag when it is
+    year-month-day date, an age when it is not a whole number (its range is not
+    checked), a flag when it is
     not true/false/1/0/1.0/0.0 (trimmed, any case). Rows without failures give
     nothing; repeated rows give repeated output.
     """
@@ -182,7 +184,7 @@ def validate_stop_log(raw: DataFrame) -> DataFrame:
         )
     if "driver_age" in raw.columns:
         failures.append(
-            F.when(~is_missing("driver_age") & parse_age("driver_age").isNull(), F.lit("driver_age"))
+            F.when(~is_missing("driver_age") & ~is_whole_number("driver_age"), F.lit("driver_age"))
         )
     for name in FLAG_COLUMNS:
         if name in raw.columns:
@@ -209,8 +211,7 @@ WITH v AS (
          ELSE NOT coalesce(regexp_full_match(stop_date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
                            AND try_strptime(stop_date, '%Y-%m-%d') IS NOT NULL, false) END AS bad_date,
     CASE WHEN driver_age IS NULL OR driver_age IN ({_missing_list_sql()}) THEN false
-         ELSE NOT coalesce(regexp_full_match(trim(driver_age, ' \t\n\r\f\v'), '[+-]?[0-9]+(\\.0*)?')
-              AND TRY_CAST(regexp_extract(trim(driver_age, ' \t\n\r\f\v'), '^([+-]?[0-9]+)', 1) AS INTEGER) IS NOT NULL, false) END AS bad_age,
+         ELSE NOT coalesce(regexp_full_match(trim(driver_age, ' \t\n\r\f\v'), '[+-]?[0-9]+(\\.0*)?'), false) END AS bad_age,
     CASE WHEN is_arrested IS NULL OR is_arrested IN ({_missing_list_sql()}) THEN false
          ELSE lower(trim(is_arrested, ' \t\n\r\f\v')) NOT IN ('true', 'false', '1', '0', '1.0', '0.0') END AS bad_arrest,
     CASE WHEN search_conducted IS NULL OR search_conducted IN ({_missing_list_sql()}) THEN false

@@ -204,6 +204,7 @@ def test_quarantine_names_failed_columns(spark):
         raw_row(stop_date="2010-01-05", driver_age="27 yrs", search_conducted="yes", is_arrested="N"),
         raw_row(stop_date="NA", driver_age=" 33 ", search_conducted=" TRUE ", is_arrested="1.0"),
         raw_row(stop_date="2010-1-5", driver_age="27.0", drugs_related_stop="0.0", is_arrested=""),
+        raw_row(stop_date="2010-02-03", driver_age="99999999999"),
     ]
     raw = spark.createDataFrame(rows, RAW_LOG_SCHEMA)
     got = [(r.stop_date, r.failed_column) for r in cleaning.validate_stop_log(raw).collect()]
