@@ -20,6 +20,7 @@ from checkpost.functions import (
     contains_ignoring_case,
     duration_tenths,
     equals_ignoring_case,
+    history_gender_key,
     hour_of_day,
     time_period,
 )
@@ -42,6 +43,11 @@ DIMENSIONS: dict[str, Callable[[], Column]] = {
     "stop_year": lambda: F.year("stop_date"),
     "month_name": lambda: F.date_format("stop_date", "MMMM"),
     "month_number": lambda: F.month("stop_date"),
+    "stop_outcome": lambda: F.col("stop_outcome"),
+    "driver_age": lambda: F.col("driver_age"),
+    "gender_key": lambda: history_gender_key("driver_gender"),
+    "search_flag": lambda: F.col("search_conducted").cast("int"),
+    "drug_flag": lambda: F.col("drugs_related_stop").cast("int"),
 }
 
 

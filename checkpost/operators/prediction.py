@@ -112,6 +112,46 @@ FROM k LEFT JOIN o ON o.rn = 1 AND o.driver_gender = k.driver_gender
 )
 
 
+COUNT_KEYS = ["gender_key", "driver_age", "search_flag", "drug_flag"]
+
+
+def _mode_from_counts(groups: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Per key, the non-NULL value with the most rows (ties to the smallest) and the key's rows."""
+    order = F.when(F.col(value).isNotNull(), F.struct(-F.col("stops"), F.col(value)))
+    return groups.dropna(subset=keys).groupBy(*keys).agg(
+        F.sum("stops").alias("stop_count"), F.min_by(value, order).alias(name)
+    )
+
+
+def modes_from_counts(outcome_counts: DataFrame, violation_counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Mode lookup from row counts per (keys, outcome) and per (keys, violation).
+
+    This is how the dashboard refresh builds the lookups from its single
+    grouping-sets pass; the result equals :func:`cohort_modes` or
+    :func:`gender_modes` for the same keys.
+    """
+    outcomes = _mode_from_counts(outcome_counts, keys, "stop_outcome", "predicted_outcome")
+    violations = _mode_from_counts(violation_counts, keys, "violation", "predicted_violation").drop(
+        "stop_count"
+    )
+    named = {"gender_key": "driver_gender"}
+    joined = outcomes.join(violations, keys, "inner")
+    return joined.select(
+        *[F.col(k).alias(named.get(k, k)) for k in keys],
+        "stop_count",
+        "predicted_outcome",
+        "predicted_violation",
+    )
+
+
+def cohort_modes_of(outcome_counts: DataFrame, violation_counts: DataFrame) -> DataFrame:
+    return modes_from_counts(outcome_counts, violation_counts, COUNT_KEYS)
+
+
+def gender_modes_of(outcome_counts: DataFrame, violation_counts: DataFrame) -> DataFrame:
+    return modes_from_counts(outcome_counts, violation_counts, ["gender_key"])
+
+
 def request_keys(submissions: DataFrame) -> DataFrame:
     """One row per request_id with its cohort keys and the fields the summary quotes.
 

@@ -8,7 +8,8 @@ aggregation: the ledger is scanned once, rows are expanded per set and
 partially aggregated before a single shuffle. The result (the "count cube") is
 stored partitioned by grouping id, and each figure is finished from its own
 slice, which partition pruning reads alone. The two prediction lookups need
-modes, not counts, and are aggregated separately.
+the most common value per cohort; they are finished from counts per
+(cohort, value), which the same pass computes.
 
 Every figure is written as its own table under one run folder; the refresh
 returns a manifest (figure, path, rows). Figures are finished as concurrent
@@ -63,10 +64,11 @@ COUNT_FIGURES: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame]]] = {
     "top_arrest_rate_violations": (["violation"], reports.top_arrest_rate_violations_of),
 }
 
-# Figures that need more than counts.
-MODE_FIGURES: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "cohort_modes": prediction.cohort_modes,
-    "gender_modes": prediction.gender_modes,
+# Lookups of most common values: name -> (count sets for outcome and violation, finisher).
+_COHORT = ["gender_key", "driver_age", "search_flag", "drug_flag"]
+MODE_FIGURES: dict[str, tuple[list[str], list[str], Callable[[DataFrame, DataFrame], DataFrame]]] = {
+    "cohort_modes": ([*_COHORT, "stop_outcome"], [*_COHORT, "violation"], prediction.cohort_modes_of),
+    "gender_modes": (["gender_key", "stop_outcome"], ["gender_key", "violation"], prediction.gender_modes_of),
 }
 
 MANIFEST_SCHEMA = T.StructType(
@@ -83,6 +85,9 @@ def count_sets() -> list[list[str]]:
     seen: dict[tuple[str, ...], list[str]] = {}
     for dims, _ in COUNT_FIGURES.values():
         seen.setdefault(tuple(dims), dims)
+    for outcome_dims, violation_dims, _ in MODE_FIGURES.values():
+        seen.setdefault(tuple(outcome_dims), outcome_dims)
+        seen.setdefault(tuple(violation_dims), violation_dims)
     return list(seen.values())
 
 
@@ -94,10 +99,15 @@ def store_count_cube(stops: DataFrame, path: str) -> tuple[DataFrame, list[str]]
 
 
 def figures_from_cube(cube: DataFrame, all_dims: list[str]) -> dict[str, DataFrame]:
-    """Every count figure, finished from its slice of a stored cube."""
-    return {
+    """Every figure, finished from its slices of a stored cube."""
+    figures = {
         name: finish(cube_slice(cube, all_dims, dims)) for name, (dims, finish) in COUNT_FIGURES.items()
     }
+    for name, (outcome_dims, violation_dims, finish) in MODE_FIGURES.items():
+        figures[name] = finish(
+            cube_slice(cube, all_dims, outcome_dims), cube_slice(cube, all_dims, violation_dims)
+        )
+    return figures
 
 
 def refresh_dashboard(stops: DataFrame, run_path: str, parallelism: int = 8) -> DataFrame:
@@ -105,7 +115,6 @@ def refresh_dashboard(stops: DataFrame, run_path: str, parallelism: int = 8) ->
     spark = stops.sparkSession
     cube, all_dims = store_count_cube(stops, f"{run_path}/_counts")
     figures = figures_from_cube(cube, all_dims)
-    figures.update({name: build(stops) for name, build in MODE_FIGURES.items()})
 
     def store(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, figure = item

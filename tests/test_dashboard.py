@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from checkpost.operators import lookups, metrics, reports
+from checkpost.operators import lookups, metrics, prediction, reports
 from checkpost.plans import dashboard
 from checkpost.sources import read_ledger
 
@@ -17,7 +17,10 @@ STANDALONE = {
     "distinct_countries": lookups.distinct_countries,
     "distinct_durations": lookups.distinct_durations,
     **{name: getattr(reports, name) for name in dashboard.COUNT_FIGURES if hasattr(reports, name)},
+    "cohort_modes": prediction.cohort_modes,
+    "gender_modes": prediction.gender_modes,
 }
+UNORDERED = {"cohort_modes", "gender_modes"}
 
 
 @pytest.fixture(scope="module")
@@ -27,10 +30,11 @@ def cube_figures(spark, odd, tmp_path_factory):
     return stops, dashboard.figures_from_cube(cube, dims)
 
 
-@pytest.mark.parametrize("name", sorted(dashboard.COUNT_FIGURES))
+@pytest.mark.parametrize("name", sorted(STANDALONE))
 def test_cube_figure_equals_report(cube_figures, name):
     stops, figures = cube_figures
-    assert_same_rows(figures[name].toPandas(), STANDALONE[name](stops).toPandas(), ordered=True)
+    got, want = figures[name].toPandas(), STANDALONE[name](stops).toPandas()
+    assert_same_rows(got, want, ordered=name not in UNORDERED)
 
 
 def test_refresh_writes_every_figure(spark, odd, tmp_path):
