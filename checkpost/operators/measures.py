@@ -51,32 +51,51 @@ DIMENSIONS: dict[str, Callable[[], Column]] = {
 }
 
 
-def measure_columns() -> list[Column]:
-    """All per-group counts, under their shared names."""
+def measure_inputs() -> dict[str, Column]:
+    """Per-row flags and numbers the counts are taken over, each computed once per row."""
     vehicle_search = equals_ignoring_case("search_type", "vehicle search")
-    tenths = duration_tenths("stop_duration")
+    return {
+        "_flag_arrest": F.col("is_arrested"),
+        "_flag_search": F.col("search_conducted"),
+        "_drug": F.col("drugs_related_stop"),
+        "_outcome_arrest": contains_ignoring_case("stop_outcome", "arrest"),
+        "_outcome_warning": contains_ignoring_case("stop_outcome", "warning"),
+        "_search_or_arrest_outcome": vehicle_search | equals_ignoring_case("stop_outcome", "arrest"),
+        "_search_or_arrest_flag": vehicle_search | F.col("is_arrested"),
+        "_vehicle_or_frisk": F.lower(F.col("search_type")).isin("vehicle search", "frisk"),
+        "_arrested_int": F.col("is_arrested").cast("int"),
+        "_has_violation": F.col("violation").isNotNull(),
+        "_young": F.col("driver_age") < YOUNG_AGE,
+        "_tenths": duration_tenths("stop_duration"),
+    }
+
+
+def measure_columns() -> list[Column]:
+    """All per-group counts, under their shared names, over the columns of :func:`measure_inputs`."""
     return [
         F.count("*").alias("stops"),
-        F.count_if(F.col("is_arrested")).alias("flag_arrests"),
-        F.count_if(F.col("search_conducted")).alias("flag_searches"),
-        F.count_if(F.col("drugs_related_stop")).alias("drug_stops"),
-        F.count_if(contains_ignoring_case("stop_outcome", "arrest")).alias("outcome_arrests"),
-        F.count_if(contains_ignoring_case("stop_outcome", "warning")).alias("outcome_warnings"),
-        F.count_if(vehicle_search | equals_ignoring_case("stop_outcome", "arrest")).alias(
-            "search_or_arrest_outcome"
-        ),
-        F.count_if(vehicle_search | F.col("is_arrested")).alias("search_or_arrest_flag"),
-        F.count_if(F.lower(F.col("search_type")).isin("vehicle search", "frisk")).alias(
-            "vehicle_or_frisk"
-        ),
-        F.sum(F.col("is_arrested").cast("int")).cast("bigint").alias("arrested_sum"),
-        F.count("violation").alias("recorded_violations"),
-        F.count_if(F.col("driver_age") < YOUNG_AGE).alias("young_stops"),
-        F.sum(tenths).cast("bigint").alias("duration_tenths"),
-        F.count(tenths).alias("timed_stops"),
+        F.count_if(F.col("_flag_arrest")).alias("flag_arrests"),
+        F.count_if(F.col("_flag_search")).alias("flag_searches"),
+        F.count_if(F.col("_drug")).alias("drug_stops"),
+        F.count_if(F.col("_outcome_arrest")).alias("outcome_arrests"),
+        F.count_if(F.col("_outcome_warning")).alias("outcome_warnings"),
+        F.count_if(F.col("_search_or_arrest_outcome")).alias("search_or_arrest_outcome"),
+        F.count_if(F.col("_search_or_arrest_flag")).alias("search_or_arrest_flag"),
+        F.count_if(F.col("_vehicle_or_frisk")).alias("vehicle_or_frisk"),
+        F.sum("_arrested_int").cast("bigint").alias("arrested_sum"),
+        F.count_if(F.col("_has_violation")).alias("recorded_violations"),
+        F.count_if(F.col("_young")).alias("young_stops"),
+        F.sum("_tenths").cast("bigint").alias("duration_tenths"),
+        F.count("_tenths").alias("timed_stops"),
     ]
 
 
+def _keyed(stops: DataFrame, dims: list[str]) -> DataFrame:
+    """The grouping dimensions and measure inputs of every row, computed once."""
+    inputs = [expr.alias(name) for name, expr in measure_inputs().items()]
+    return stops.select(*[DIMENSIONS[d]().alias(d) for d in dims], *inputs)
+
+
 MEASURE_NAMES = [
     "stops",
     "flag_arrests",
@@ -97,18 +116,25 @@ MEASURE_NAMES = [
 
 def aggregate(stops: DataFrame, dims: list[str]) -> DataFrame:
     """Group the ledger by the named dimensions and compute every count."""
-    return stops.groupBy(*[DIMENSIONS[d]().alias(d) for d in dims]).agg(*measure_columns())
+    return _keyed(stops, dims).groupBy(*dims).agg(*measure_columns())
 
 
 def grouping_sets(stops: DataFrame, sets: list[list[str]]) -> tuple[DataFrame, list[str]]:
     """Every count for several dimension sets in one aggregation over one scan.
 
+    Every row is expanded once per set before the partial aggregation, so the
+    per-row work grows with the number of sets. A scan that yields fewer tasks
+    than the session has cores (a small or unsplittable file) is first spread
+    round-robin over the cores; a large table is left as scanned.
+
     Returns the result, with a ``grouping_id`` column telling the sets apart,
     and the order of dimensions that :func:`grouping_id_of` uses.
     """
     dims = list(dict.fromkeys(d for s in sets for d in s))
-    derived = [DIMENSIONS[d]().alias(d) for d in dims if d not in stops.columns]
-    keyed = stops.select(*stops.columns, *derived)
+    keyed = _keyed(stops, dims)
+    cores = stops.sparkSession.sparkContext.defaultParallelism
+    if keyed.rdd.getNumPartitions() < cores:
+        keyed = keyed.repartition(cores)
     cube = keyed.groupingSets([[F.col(d) for d in s] for s in sets], *dims).agg(
         *measure_columns(), F.grouping_id().alias("grouping_id")
     )
