@@ -31,6 +31,17 @@ def test_plate_lookup_however_typed(spark, odd):
     assert vehicles.stops_of_vehicle(stops, "   ").count() == 0
 
 
+def test_plate_index_lookup_matches_scan_and_prunes(spark, odd, tmp_path):
+    stops = read_ledger(spark, odd)
+    index = vehicles.write_plate_index(stops, str(tmp_path / "plates"), partitions=8)
+    for plate in ["TMP 00 XX 0000", stops.filter(F.col("vehicle_number").isNotNull()).first().vehicle_number, "nope"]:
+        via_index = vehicles.stops_of_vehicle(index, plate)
+        assert via_index.exceptAll(vehicles.stops_of_vehicle(stops, plate)).count() == 0
+        assert vehicles.stops_of_vehicle(stops, plate).exceptAll(via_index).count() == 0
+    plan = vehicles.stops_of_vehicle(index, "rc43qf2109")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(vehicle_key,RC43QF2109)" in plan
+
+
 def test_ad_hoc_sql_sees_the_ledger(spark, odd):
     stops = read_ledger(spark, odd)
     got = lookups.run_sql(stops, "SELECT count(*) AS n FROM traffic_stops WHERE is_arrested").first().n

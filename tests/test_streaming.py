@@ -84,6 +84,21 @@ def test_prediction_stream_equals_batch(spark, sf001, tmp_path):
     assert_same_rows(got, want)
 
 
+def test_late_log_stream_restarts_without_duplicates(spark, sf001, tmp_path):
+    subs = read_submissions(spark, sf001)
+    out, checkpoint = str(tmp_path / "late"), str(tmp_path / "ckpt")
+    waves = [
+        subs.filter(F.col("request_id") % 2 == 0),
+        subs.filter(F.col("request_id") % 2 == 1).unionByName(subs.limit(500)),
+    ]
+    _deliver_and_run(
+        spark, waves, str(tmp_path / "src"),
+        lambda stream: streams.start_late_log_stream(stream, out, checkpoint),
+    )
+    got = spark.read.parquet(out).toPandas()
+    assert_same_rows(got, streams.late_logs(subs).toPandas())
+
+
 def test_late_logs_flag_only_late_submissions(spark, sf001, tmp_path):
     subs = read_submissions(spark, sf001)
     late = streams.late_logs(subs, max_delay_hours=24).toPandas()
