@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from checkpost.functions import (
     MISSING_TOKENS,
     arrest_flag,
+    history_gender_key,
     is_missing,
     is_whole_number,
     missing_to_null,
@@ -27,11 +28,6 @@ STRICT_FLAG_COLUMNS = ["search_conducted", "drugs_related_stop"]
 FLAG_COLUMNS = ["is_arrested", *STRICT_FLAG_COLUMNS]
 
 
-def _raw(raw: DataFrame, name: str):
-    """A raw column by name, or a NULL text column when the file lacks it."""
-    return F.col(name) if name in raw.columns else F.lit(None).cast("string")
-
-
 def drop_empty_columns(raw: DataFrame) -> DataFrame:
     """For every raw column, how many rows hold a value, and whether the column is kept.
 
@@ -95,6 +91,72 @@ def drop_empty_columns_sql(columns: list[str]) -> str:
 DROP_EMPTY_COLUMNS_SQL = drop_empty_columns_sql(EXPORTED_LOG_COLUMNS)
 
 
+def bind_ledger_columns(raw: DataFrame) -> DataFrame:
+    """The 14 ledger columns of a raw log, by header name, as text.
+
+    Extra columns (``driver_age_raw``, ``violation_raw``, wholly empty ones)
+    are dropped; a ledger column the file lacks is added as NULL text.
+    """
+    return raw.select(
+        *[
+            (F.col(name) if name in raw.columns else F.lit(None)).cast("string").alias(name)
+            for name in LEDGER_SCHEMA.fieldNames()
+        ]
+    )
+
+
+def drop_raw_columns(df: DataFrame) -> DataFrame:
+    """Drop the two columns that exist only in the raw export."""
+    return df.drop(*RAW_ONLY_COLUMNS)
+
+
+def missing_values_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Replace missing-value tokens with NULL in the given (default: all) text columns."""
+    names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({name: missing_to_null(name) for name in names})
+
+
+def parse_stop_date(df: DataFrame) -> DataFrame:
+    """stop_date text -> DATE; only real year-month-day dates survive."""
+    return df.withColumn("stop_date", parse_ymd_date("stop_date"))
+
+
+def parse_driver_age(df: DataFrame) -> DataFrame:
+    """driver_age text -> INT; whole numbers only (27, 27.0, padded)."""
+    return df.withColumn("driver_age", parse_age("driver_age"))
+
+
+def normalize_arrest_flag(df: DataFrame) -> DataFrame:
+    """is_arrested text -> BOOLEAN: true for true/1/1.0, otherwise false, never NULL."""
+    return df.withColumn("is_arrested", arrest_flag("is_arrested"))
+
+
+def parse_search_and_drug_flags(df: DataFrame) -> DataFrame:
+    """search_conducted and drugs_related_stop text -> BOOLEAN, NULL when unreadable."""
+    return df.withColumns({name: strict_flag(name) for name in STRICT_FLAG_COLUMNS})
+
+
+def fill_search_type(df: DataFrame) -> DataFrame:
+    """A missing search type becomes the text None."""
+    return df.withColumn("search_type", F.coalesce(F.col("search_type"), F.lit("None")))
+
+
+def normalize_gender(df: DataFrame) -> DataFrame:
+    """driver_gender trimmed (tabs included) and upper-cased."""
+    return df.withColumn("driver_gender", history_gender_key("driver_gender"))
+
+
+def cast_features(df: DataFrame) -> DataFrame:
+    """Age, search flag and drug flag as integers (flags 1/0), as the cohort lookups use them."""
+    return df.withColumns(
+        {
+            "driver_age": F.col("driver_age").cast("int"),
+            "search_conducted": F.col("search_conducted").cast("int"),
+            "drugs_related_stop": F.col("drugs_related_stop").cast("int"),
+        }
+    )
+
+
 def clean_stop_log(raw: DataFrame) -> DataFrame:
     """Type and clean a raw log into exactly the 14 ledger columns, one row per input row.
 
@@ -106,21 +168,19 @@ def clean_stop_log(raw: DataFrame) -> DataFrame:
     * every other column keeps its text, missing values as NULL.
 
     ``driver_age_raw``, ``violation_raw`` and any other extra column are dropped;
-    a ledger column absent from the file is kept as NULLs.
+    a ledger column absent from the file is kept as NULLs. The steps compose
+    into a single projection.
     """
-    converters = {
-        "stop_date": parse_ymd_date,
-        "driver_age": parse_age,
-        "is_arrested": arrest_flag,
-        "search_conducted": strict_flag,
-        "drugs_related_stop": strict_flag,
-        "search_type": lambda c: F.coalesce(missing_to_null(c), F.lit("None")),
-    }
-    columns = []
-    for field in LEDGER_SCHEMA.fields:
-        convert = converters.get(field.name, missing_to_null)
-        columns.append(convert(_raw(raw, field.name)).cast(field.dataType).alias(field.name))
-    return raw.select(*columns)
+    cleaned = (
+        raw.transform(bind_ledger_columns)
+        .transform(missing_values_to_null)
+        .transform(parse_stop_date)
+        .transform(parse_driver_age)
+        .transform(normalize_arrest_flag)
+        .transform(parse_search_and_drug_flags)
+        .transform(fill_search_type)
+    )
+    return cleaned.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
 
 
 def load_stop_log(raw: DataFrame, ledger_path: str) -> DataFrame:
@@ -232,7 +292,17 @@ FROM (SELECT *, 'stop_date' AS failed_column FROM v WHERE bad_date
 __all__ = [
     "EXPORTED_LOG_COLUMNS",
     "RAW_ONLY_COLUMNS",
+    "bind_ledger_columns",
+    "cast_features",
     "clean_stop_log",
+    "drop_raw_columns",
+    "fill_search_type",
+    "missing_values_to_null",
+    "normalize_arrest_flag",
+    "normalize_gender",
+    "parse_driver_age",
+    "parse_search_and_drug_flags",
+    "parse_stop_date",
     "drop_empty_columns",
     "drop_empty_columns_sql",
     "load_stop_log",

@@ -152,7 +152,7 @@ def gender_modes_of(outcome_counts: DataFrame, violation_counts: DataFrame) -> D
     return modes_from_counts(outcome_counts, violation_counts, ["gender_key"])
 
 
-def request_keys(submissions: DataFrame) -> DataFrame:
+def normalize_requests(submissions: DataFrame) -> DataFrame:
     """One row per request_id with its cohort keys and the fields the summary quotes.
 
     Gender is M when the text starts with m in any case (not trimmed), else F;
@@ -209,7 +209,7 @@ def predict_stop_outcomes(
     submissions: DataFrame, cohorts: DataFrame, genders: DataFrame
 ) -> DataFrame:
     """One prediction per request_id: match_level, predicted_outcome, predicted_violation."""
-    scored = score_requests(request_keys(submissions), cohorts, genders)
+    scored = score_requests(normalize_requests(submissions), cohorts, genders)
     return scored.select("request_id", "match_level", "predicted_outcome", "predicted_violation")
 
 
@@ -297,5 +297,5 @@ def summary_sentence(scored: DataFrame) -> F.Column:
 
 def describe_predictions(submissions: DataFrame, cohorts: DataFrame, genders: DataFrame) -> DataFrame:
     """One summary sentence per request_id, as the entry form shows it."""
-    scored = score_requests(request_keys(submissions), cohorts, genders)
+    scored = score_requests(normalize_requests(submissions), cohorts, genders)
     return scored.select("request_id", summary_sentence(scored).alias("summary"))

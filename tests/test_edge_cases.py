@@ -212,3 +212,24 @@ def test_quarantine_names_failed_columns(spark):
         [("2010-13-01", "stop_date"), ("2010-01-05", "driver_age"), ("2010-01-05", "search_conducted"),
          ("2010-01-05", "is_arrested")]
     )
+
+
+def test_single_cleaning_steps(spark):
+    from checkpost.schema import RAW_LOG_SCHEMA
+
+    raw = spark.createDataFrame(
+        [tuple({"driver_gender": " m\t", "driver_age": "41.0", "search_conducted": "TRUE", "drugs_related_stop": "0",
+                "driver_age_raw": "1970", "violation_raw": "x"}.get(f.name) for f in RAW_LOG_SCHEMA.fields)],
+        RAW_LOG_SCHEMA,
+    )
+    assert "driver_age_raw" not in cleaning.drop_raw_columns(raw).columns
+    typed = cleaning.clean_stop_log(raw)
+    row = cleaning.cast_features(cleaning.normalize_gender(typed)).first()
+    assert (row.driver_gender, row.driver_age, row.search_conducted, row.drugs_related_stop) == ("M", 41, 1, 0)
+    assert typed.first().search_type == "None" and typed.first().is_arrested is False
+
+
+def test_scoring_joins_are_broadcast(stops, requests):
+    scored = prediction.predict_stop_outcomes(requests, prediction.cohort_modes(stops), prediction.gender_modes(stops))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 2 or plan.count("BroadcastExchange") >= 2
