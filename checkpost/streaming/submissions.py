@@ -9,14 +9,16 @@ whenever it arrives.
 
 Progress is recorded in a checkpoint folder. Append-only results go to the
 file sink, which commits each micro-batch exactly once through its own log.
-Running totals (complete mode) are written per micro-batch into an ``epoch=N``
-folder; a batch replayed after a restart finds its folder already committed and
-skips the write, so nothing is counted twice and nothing is deleted.
+Running totals are written per micro-batch into an ``epoch=N`` folder: the
+hourly counts in update mode (only the windows a batch changed), the single
+row of live totals in complete mode. A batch replayed after a restart finds its
+folder already committed and skips the write, so nothing is counted twice and
+nothing is deleted; readers take the newest version of each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -161,15 +163,28 @@ def _write_epoch(batch: DataFrame, epoch_id: int, output_path: str) -> None:
 
 
 def read_latest_epoch(spark: SparkSession, output_path: str) -> DataFrame:
-    """The newest committed result of a running-total stream."""
+    """The newest committed result of a complete-mode running-total stream."""
     epochs = spark.read.parquet(output_path)
     latest = epochs.agg(F.max("epoch")).first()[0]
     return epochs.filter(F.col("epoch") == latest).drop("epoch")
 
 
-def _start_complete(result: DataFrame, output_path: str, checkpoint_path: str, available_now: bool):
+def read_latest_versions(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
+    """The newest version of every keyed row of an update-mode running-total stream."""
+    epochs = spark.read.parquet(output_path)
+    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    return (
+        epochs.withColumn("_version", F.row_number().over(newest))
+        .filter(F.col("_version") == 1)
+        .drop("_version", "epoch")
+    )
+
+
+def _start_totals(
+    result: DataFrame, mode: str, output_path: str, checkpoint_path: str, available_now: bool
+) -> StreamingQuery:
     writer = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(lambda batch, epoch_id: _write_epoch(batch, epoch_id, output_path))
     )
@@ -197,10 +212,18 @@ def submission_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+COUNT_KEYS = ["window_start", "country_name"]
+
+
 def start_submission_counts(
     stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    return _start_complete(submission_counts(stream), output_path, checkpoint_path, available_now)
+    """Hourly counts in update mode: each micro-batch writes only the windows it changed."""
+    return _start_totals(submission_counts(stream), "update", output_path, checkpoint_path, available_now)
+
+
+def read_submission_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_latest_versions(spark, output_path, COUNT_KEYS)
 
 
 SUBMISSION_COUNTS_SQL = """
@@ -252,7 +275,7 @@ def live_metrics(stream: DataFrame) -> DataFrame:
 def start_live_metrics(
     stream: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    return _start_complete(live_metrics(stream), output_path, checkpoint_path, available_now)
+    return _start_totals(live_metrics(stream), "complete", output_path, checkpoint_path, available_now)
 
 
 LIVE_METRICS_SQL = """
@@ -301,7 +324,7 @@ def stream_late_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_submission_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_table_path(spark, "submission_counts")
     _run(start_submission_counts(_table_stream(spark, tables_dir), out, out + "_checkpoint"))
-    return read_latest_epoch(spark, out)
+    return read_submission_counts(spark, out)
 
 
 def stream_live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

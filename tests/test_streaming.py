@@ -56,7 +56,7 @@ def test_counts_and_metrics_restart_without_double_counting(spark, sf001, tmp_pa
     )
     distinct = subs.dropDuplicates(["request_id"])
     want_counts = streams.submission_counts(distinct).toPandas()
-    got_counts = streams.read_latest_epoch(spark, counts_out).toPandas()
+    got_counts = streams.read_submission_counts(spark, counts_out).toPandas()
     assert_same_rows(got_counts, want_counts)
     got = streams.read_latest_epoch(spark, metrics_out).first()
     want = streams.live_metrics(subs).first()
