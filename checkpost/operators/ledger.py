@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from checkpost.schema import SUBMISSION_COLUMNS
 
+PARTITION_COLUMN = "logged_date"
+
 
 def merge_submissions(batch: DataFrame, ledger_path: str) -> DataFrame:
     """Upsert a delivered batch into the submission ledger at ``ledger_path`` by request_id.
@@ -14,15 +17,34 @@ def merge_submissions(batch: DataFrame, ledger_path: str) -> DataFrame:
     Copies within the batch are removed, and request_ids already in the ledger
     are skipped with an anti-join on the key, so merging overlapping batches, or
     the same batch again, adds no row and changes none: the ledger depends only
-    on the set of request_ids delivered so far. Only the key column of the
-    ledger is read for the anti-join.
+    on the set of request_ids delivered so far.
+
+    The ledger is stored partitioned by the UTC date of ``logged_at``. Copies of
+    a submission are identical, so a copy can only match rows of its own logging
+    date: the anti-join reads just the key column of the partitions whose dates
+    occur in the batch (a short list, one entry per day the batch spans), not
+    the whole ledger.
     """
     spark = batch.sparkSession
-    fresh = batch.select(*SUBMISSION_COLUMNS).dropDuplicates(["request_id"])
+    fresh = (
+        batch.select(*SUBMISSION_COLUMNS)
+        .dropDuplicates(["request_id"])
+        .withColumn(PARTITION_COLUMN, F.to_date("logged_at"))
+    )
     try:
-        known = spark.read.parquet(ledger_path).select("request_id")
-        fresh = fresh.join(known, "request_id", "left_anti")
+        known = spark.read.parquet(ledger_path).select("request_id", PARTITION_COLUMN)
     except AnalysisException:
-        pass
-    fresh.write.mode("append").parquet(ledger_path)
+        known = None
+    if known is not None:
+        dates = [r[0] for r in fresh.select(PARTITION_COLUMN).distinct().collect()]
+        in_batch_dates = F.col(PARTITION_COLUMN).isin([d for d in dates if d is not None])
+        if None in dates:
+            in_batch_dates = in_batch_dates | F.col(PARTITION_COLUMN).isNull()
+        fresh = fresh.join(known.filter(in_batch_dates).select("request_id"), "request_id", "left_anti")
+    fresh.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(ledger_path)
+    return read_submission_ledger(spark, ledger_path)
+
+
+def read_submission_ledger(spark, ledger_path: str) -> DataFrame:
+    """The stored submission ledger with the submission columns."""
     return spark.read.parquet(ledger_path).select(*SUBMISSION_COLUMNS)
