@@ -25,6 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from checkpost.functions import CLOCK_PATTERN, exactly_one, vehicle_key
 from checkpost.operators import prediction
+from checkpost.operators.ledger import PARTITION_COLUMN, read_submission_ledger
 from checkpost.schema import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 from checkpost.session import new_table_path
 from checkpost.sources import SUBMISSIONS_TABLE
@@ -56,10 +57,17 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 def start_submission_ledger(
     stream: DataFrame, ledger_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each distinct submission to the submission ledger exactly once."""
+    """Append each distinct submission to the submission ledger exactly once.
+
+    The ledger is partitioned by logging date, like the batch merge's ledger
+    (:func:`checkpost.operators.ledger.merge_submissions`); read it with
+    :func:`checkpost.operators.ledger.read_submission_ledger`.
+    """
     writer = (
         stream.dropDuplicates(["request_id"])
+        .withColumn(PARTITION_COLUMN, F.to_date("logged_at"))
         .writeStream.format("parquet")
+        .partitionBy(PARTITION_COLUMN)
         .option("checkpointLocation", checkpoint_path)
         .option("path", ledger_path)
         .outputMode("append")
@@ -301,7 +309,7 @@ def stream_new_stop_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the folder's submissions into a new submission ledger; return the ledger."""
     ledger = new_table_path(spark, "submission_ledger")
     _run(start_submission_ledger(_table_stream(spark, tables_dir), ledger, ledger + "_checkpoint"))
-    return spark.read.parquet(ledger)
+    return read_submission_ledger(spark, ledger)
 
 
 def stream_predict_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:

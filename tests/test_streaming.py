@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from checkpost.operators import prediction
+from checkpost.operators.ledger import read_submission_ledger
 from checkpost.plans import jobs
 from checkpost.sources import read_ledger, read_submissions
 from checkpost.streaming import submissions as streams
@@ -36,7 +37,7 @@ def test_ledger_stream_exactly_once(spark, sf001, tmp_path):
         spark, [first, second], str(tmp_path / "src"),
         lambda stream: streams.start_submission_ledger(stream, out, checkpoint),
     )
-    got = spark.read.parquet(out)
+    got = read_submission_ledger(spark, out)
     assert got.count() == got.select("request_id").distinct().count()
     assert_same_rows(got.toPandas(), subs.dropDuplicates(["request_id"]).toPandas())
 
