@@ -105,3 +105,17 @@ def test_plans_stay_in_the_jvm_and_push_filters(spark, sf001):
 
     plan = lookups.stops_in_country(stops, "Norvania")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(country_name), EqualTo(country_name,Norvania)]" in plan
+
+
+def test_parquet_round_trip_with_year_partitions(spark, odd, tmp_path):
+    from checkpost.sources import read_stored_ledger, write_ledger
+
+    stops = read_ledger(spark, odd)
+    path = write_ledger(stops, str(tmp_path / "ledger"))
+    back = read_stored_ledger(spark, path)
+    assert back.schema == stops.schema
+    assert back.exceptAll(stops).count() == 0 and stops.exceptAll(back).count() == 0
+    one_year = spark.read.parquet(path).filter(F.col("stop_year") == 2010)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(stop_year" in plan
+    assert one_year.count() == stops.filter(F.year("stop_date") == 2010).count()
