@@ -40,15 +40,15 @@ def vehicle_stop_history(stops: DataFrame) -> DataFrame:
     )
 
 
-def write_vehicle_history(stops: DataFrame, path: str, buckets: int | None = None) -> DataFrame:
+def write_vehicle_history(stops: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Store the per-vehicle summary keyed by vehicle_key and read it back.
 
     Rows are clustered by key (hash-partitioned, sorted within files), so a
     lookup of one key prunes most row groups by their min/max statistics.
     """
     history = vehicle_stop_history(stops)
-    if buckets:
-        history = history.repartition(buckets, "vehicle_key")
+    if partitions:
+        history = history.repartition(partitions, "vehicle_key")
     history.sortWithinPartitions("vehicle_key").write.mode("errorifexists").parquet(path)
     return stops.sparkSession.read.parquet(path)
 

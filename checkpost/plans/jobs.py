@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from checkpost.operators import (
+    assessment,
     breakdowns,
     cleaning,
     learning,
@@ -23,8 +24,6 @@ from checkpost.operators import (
     reports,
     vehicles,
 )
-from checkpost.operators.assessment import check_post_performance as _check_post_performance
-from checkpost.operators.assessment import violation_detection_rate as _violation_detection_rate
 from checkpost.session import new_table_path
 from checkpost.sources import read_ledger, read_stop_log, read_submissions
 
@@ -223,11 +222,11 @@ def outcome_counts_by_violation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def check_post_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _check_post_performance(_stops(spark, tables_dir))
+    return assessment.check_post_performance(_stops(spark, tables_dir))
 
 
 def violation_detection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _violation_detection_rate(_stops(spark, tables_dir))
+    return assessment.violation_detection_rate(_stops(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- raw log
