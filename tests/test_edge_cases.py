@@ -233,3 +233,14 @@ def test_scoring_joins_are_broadcast(stops, requests):
     scored = prediction.predict_stop_outcomes(requests, prediction.cohort_modes(stops), prediction.gender_modes(stops))
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2 or plan.count("BroadcastExchange") >= 2
+
+
+def test_load_accepts_empty_log_and_missing_columns(spark, raw, tmp_path):
+    empty = cleaning.load_stop_log(raw.limit(0), str(tmp_path / "empty"))
+    assert empty.count() == 0 and len(empty.columns) == 14
+    without_search_type = raw.drop("search_type", "stop_duration")
+    loaded = cleaning.load_stop_log(without_search_type, str(tmp_path / "partial"))
+    assert loaded.columns == cleaning.clean_stop_log(raw).columns
+    assert loaded.filter(F.col("search_type") != "None").count() == 0
+    assert loaded.filter(F.col("stop_duration").isNotNull()).count() == 0
+    assert loaded.count() == 12
