@@ -8,8 +8,11 @@ cohort has history gets ``exact``, else one whose gender has history gets
 
 Modes count repeated rows each time, ignore NULL values, and break ties toward
 the smallest value in binary order; outcome and violation are chosen
-independently. ``mode`` is a partially aggregated Spark aggregate, so a cohort
-holding a third of the history never meets in one task as raw rows.
+independently. They are computed from plain counts: one grouping-sets pass
+counts rows per (cohort, outcome) and per (cohort, violation) with partial
+hash aggregation, so a cohort holding a third of the history never meets in one
+task as raw rows, and ``min_by`` over (-count, value) then picks each mode from
+those small tables.
 """
 
 from __future__ import annotations
@@ -19,47 +22,35 @@ from pyspark.sql import functions as F
 
 from checkpost.functions import (
     exactly_one,
-    history_gender_key,
     request_gender_key,
     twelve_hour_clock,
 )
 from checkpost.operators.joins import join_lookup
+from checkpost.operators.measures import cube_slice, grouping_sets
 
 COHORT_KEYS = ["driver_gender", "driver_age", "search_flag", "drug_flag"]
+# The same keys as named among the grouping dimensions of the shared counts.
+COUNT_KEYS = ["gender_key", "driver_age", "search_flag", "drug_flag"]
 DEFAULT_OUTCOME = "warning"
 DEFAULT_VIOLATION = "speeding"
 
 
-def history_keys(stops: DataFrame) -> DataFrame:
-    """Ledger rows with their cohort keys: trimmed upper-case gender, age, flags as 1/0."""
-    return stops.select(
-        history_gender_key("driver_gender").alias("driver_gender"),
-        F.col("driver_age"),
-        F.col("search_conducted").cast("int").alias("search_flag"),
-        F.col("drugs_related_stop").cast("int").alias("drug_flag"),
-        F.col("stop_outcome"),
-        F.col("violation"),
+def _modes(stops: DataFrame, keys: list[str]) -> DataFrame:
+    outcome_dims, violation_dims = [*keys, "stop_outcome"], [*keys, "violation"]
+    counts, all_dims = grouping_sets(stops, [outcome_dims, violation_dims])
+    return modes_from_counts(
+        cube_slice(counts, all_dims, outcome_dims), cube_slice(counts, all_dims, violation_dims), keys
     )
 
 
-def _mode_columns():
-    return [
-        F.count("*").alias("stop_count"),
-        F.mode("stop_outcome", deterministic=True).alias("predicted_outcome"),
-        F.mode("violation", deterministic=True).alias("predicted_violation"),
-    ]
-
-
 def cohort_modes(stops: DataFrame) -> DataFrame:
     """Most common outcome and violation per (gender, age, search flag, drug flag); NULL keys left out."""
-    keyed = history_keys(stops).dropna(subset=COHORT_KEYS)
-    return keyed.groupBy(*COHORT_KEYS).agg(*_mode_columns())
+    return _modes(stops, COUNT_KEYS)
 
 
 def gender_modes(stops: DataFrame) -> DataFrame:
     """Most common outcome and violation per gender; NULL genders left out."""
-    keyed = history_keys(stops).filter(F.col("driver_gender").isNotNull())
-    return keyed.groupBy("driver_gender").agg(*_mode_columns())
+    return _modes(stops, ["gender_key"])
 
 
 _HISTORY_SQL = """
@@ -112,9 +103,6 @@ FROM k LEFT JOIN o ON o.rn = 1 AND o.driver_gender = k.driver_gender
 )
 
 
-COUNT_KEYS = ["gender_key", "driver_age", "search_flag", "drug_flag"]
-
-
 def _mode_from_counts(groups: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
     """Per key, the non-NULL value with the most rows (ties to the smallest) and the key's rows."""
     order = F.when(F.col(value).isNotNull(), F.struct(-F.col("stops"), F.col(value)))
