@@ -114,9 +114,9 @@ def _mode_from_counts(groups: DataFrame, keys: list[str], value: str, name: str)
 def modes_from_counts(outcome_counts: DataFrame, violation_counts: DataFrame, keys: list[str]) -> DataFrame:
     """Mode lookup from row counts per (keys, outcome) and per (keys, violation).
 
-    This is how the dashboard refresh builds the lookups from its single
-    grouping-sets pass; the result equals :func:`cohort_modes` or
-    :func:`gender_modes` for the same keys.
+    :func:`cohort_modes` and :func:`gender_modes` feed it from their own
+    two-set counting pass; the dashboard refresh feeds it slices of its single
+    pass over the ledger.
     """
     outcomes = _mode_from_counts(outcome_counts, keys, "stop_outcome", "predicted_outcome")
     violations = _mode_from_counts(violation_counts, keys, "violation", "predicted_violation").drop(
