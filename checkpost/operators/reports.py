@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from checkpost.functions import mean_tenths_rounded, rate_percent
 from checkpost.operators.measures import YOUNG_AGE, aggregate
-from checkpost.operators.ranking import rank_rate_descending
+from checkpost.operators.ranking import rank_rates_descending
 
 # Shared DuckDB fragments of the check SQL.
 HOUR_SQL = (
@@ -359,8 +359,9 @@ def violation_rate_ranks_of(groups: DataFrame) -> DataFrame:
             "arrest_rate": rate_percent("total_arrested", "total_stops"),
         }
     )
-    ranked = rank_rate_descending(per_violation, "search_rate", "search_rank")
-    ranked = rank_rate_descending(ranked, "arrest_rate", "arrest_rank")
+    ranked = rank_rates_descending(
+        per_violation, {"search_rate": "search_rank", "arrest_rate": "arrest_rank"}
+    )
     return ranked.select(
         "violation",
         "total_searched",
