@@ -27,3 +27,12 @@ def test_large_lookup_takes_the_salted_path(spark, odd):
     got = joins.join_lookup(requests, history, "vehicle_key", "inner", max_broadcast_rows=10, hot_key_rows=20)
     want = requests.join(history, "vehicle_key", "inner")
     assert_same_rows(got.select(*want.columns).toPandas(), want.toPandas())
+
+
+def test_hot_key_set_is_bounded(spark, odd):
+    import pytest
+
+    history = vehicles.vehicle_stop_history(read_ledger(spark, odd))
+    requests = vehicles.with_vehicle_key(read_submissions(spark, odd)).select("request_id", "vehicle_key")
+    with pytest.raises(ValueError):
+        joins.salted_join(requests, history, "vehicle_key", hot_key_rows=1, max_hot_keys=3)
