@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from checkpost.functions import contains_ignoring_case, hour_of_day, rate_percent, strip_whitespace
+from checkpost.operators.measures import aggregate
 from checkpost.operators.reports import HOUR_SQL, rate_sql
 
 
@@ -20,11 +21,16 @@ def _keys_asc(*keys: str):
 
 def search_rate_by_race_gender(stops: DataFrame) -> DataFrame:
     """Search rate (search flag) of every (race, gender) pair."""
+    return search_rate_by_race_gender_of(aggregate(stops, ["driver_race", "driver_gender"]))
+
+
+def search_rate_by_race_gender_of(groups: DataFrame) -> DataFrame:
     return (
-        stops.groupBy("driver_race", "driver_gender")
-        .agg(
-            F.count("*").alias("total_stops"),
-            F.count_if(F.col("search_conducted")).alias("total_searches"),
+        groups.select(
+            "driver_race",
+            "driver_gender",
+            F.col("stops").alias("total_stops"),
+            F.col("flag_searches").alias("total_searches"),
         )
         .withColumn("search_rate_percent", rate_percent("total_searches", "total_stops"))
         .orderBy(F.col("search_rate_percent").desc(), *_keys_asc("driver_race", "driver_gender"))
@@ -94,9 +100,16 @@ GROUP BY country_name ORDER BY country_name NULLS FIRST
 
 def hourly_arrest_rate(stops: DataFrame) -> DataFrame:
     """Stops, arrests (flag) and arrest rate per hour of day; unreadable times form a NULL hour."""
+    return hourly_arrest_rate_of(aggregate(stops, ["hour_of_day"]))
+
+
+def hourly_arrest_rate_of(groups: DataFrame) -> DataFrame:
     return (
-        stops.groupBy(hour_of_day("stop_time").alias("hour_of_day"))
-        .agg(F.count("*").alias("total_stops"), F.count_if(F.col("is_arrested")).alias("total_arrests"))
+        groups.select(
+            "hour_of_day",
+            F.col("stops").alias("total_stops"),
+            F.col("flag_arrests").alias("total_arrests"),
+        )
         .withColumn("arrest_rate_percent", rate_percent("total_arrests", "total_stops"))
         .orderBy(*_keys_asc("hour_of_day"))
     )
@@ -275,10 +288,12 @@ ORDER BY stop_year NULLS FIRST, stop_count DESC, violation
 
 def outcome_counts_by_violation(stops: DataFrame) -> DataFrame:
     """Stops per (violation, outcome) pair as stored, NULLs included."""
-    return (
-        stops.groupBy("violation", "stop_outcome")
-        .agg(F.count("*").alias("stop_count"))
-        .orderBy(*_keys_asc("violation"), F.col("stop_count").desc(), *_keys_asc("stop_outcome"))
+    return outcome_counts_by_violation_of(aggregate(stops, ["violation", "stop_outcome"]))
+
+
+def outcome_counts_by_violation_of(groups: DataFrame) -> DataFrame:
+    return groups.select("violation", "stop_outcome", F.col("stops").alias("stop_count")).orderBy(
+        *_keys_asc("violation"), F.col("stop_count").desc(), *_keys_asc("stop_outcome")
     )
 
 

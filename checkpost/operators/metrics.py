@@ -49,9 +49,17 @@ FROM traffic_stops
 
 def country_headline_metrics(stops: DataFrame) -> DataFrame:
     """The four headline counts for every country; they sum to the headline row."""
-    return stops.groupBy("country_name").agg(*headline_columns()).orderBy(
-        F.col("country_name").asc_nulls_first()
-    )
+    return country_headline_metrics_of(aggregate(stops, ["country_name"]))
+
+
+def country_headline_metrics_of(groups: DataFrame) -> DataFrame:
+    return groups.select(
+        "country_name",
+        F.col("stops").alias("total_stops"),
+        F.col("outcome_arrests").alias("total_arrests"),
+        F.col("outcome_warnings").alias("total_warnings"),
+        F.col("drug_stops").alias("drug_related_stops"),
+    ).orderBy(F.col("country_name").asc_nulls_first())
 
 
 COUNTRY_HEADLINE_METRICS_SQL = """

@@ -1,7 +1,8 @@
 """Recompute and store every dashboard figure from the ledger in one pass.
 
-The dashboard shows headline counts, two charts, the filter lookups, the twenty
-reports and the prediction lookups. All grouped figures are made of the same
+The dashboard shows headline counts (overall and per country), two charts, the
+filter lookups, the twenty reports, a few further breakdowns and the
+prediction lookups. All grouped figures are made of the same
 per-group counts (:mod:`checkpost.operators.measures`), so a refresh computes
 them for every dimension set the figures need with one grouping-sets
 aggregation: the ledger is scanned once, rows are expanded per set and
@@ -24,7 +25,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from checkpost.operators import lookups, metrics, prediction, reports
+from checkpost.operators import breakdowns, lookups, metrics, prediction, reports
 from checkpost.operators.measures import cube_slice, grouping_sets
 from checkpost.session import new_table_path
 from checkpost.sources import read_ledger
@@ -62,6 +63,10 @@ COUNT_FIGURES: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame]]] = {
         reports.demographics_by_country_of,
     ),
     "top_arrest_rate_violations": (["violation"], reports.top_arrest_rate_violations_of),
+    "country_headline_metrics": (["country_name"], metrics.country_headline_metrics_of),
+    "hourly_arrest_rate": (["hour_of_day"], breakdowns.hourly_arrest_rate_of),
+    "search_rate_by_race_gender": (["driver_race", "driver_gender"], breakdowns.search_rate_by_race_gender_of),
+    "outcome_counts_by_violation": (["violation", "stop_outcome"], breakdowns.outcome_counts_by_violation_of),
 }
 
 # Lookups of most common values: name -> (count sets for outcome and violation, finisher).

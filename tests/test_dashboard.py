@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from checkpost.operators import lookups, metrics, prediction, reports
+from checkpost.operators import breakdowns, lookups, metrics, prediction, reports
 from checkpost.plans import dashboard
 from checkpost.sources import read_ledger
 
@@ -19,6 +19,10 @@ STANDALONE = {
     **{name: getattr(reports, name) for name in dashboard.COUNT_FIGURES if hasattr(reports, name)},
     "cohort_modes": prediction.cohort_modes,
     "gender_modes": prediction.gender_modes,
+    "country_headline_metrics": metrics.country_headline_metrics,
+    "hourly_arrest_rate": breakdowns.hourly_arrest_rate,
+    "search_rate_by_race_gender": breakdowns.search_rate_by_race_gender,
+    "outcome_counts_by_violation": breakdowns.outcome_counts_by_violation,
 }
 UNORDERED = {"cohort_modes", "gender_modes"}
 
