@@ -29,7 +29,7 @@ def index_words(texts: list[bytes], split: Callable[[bytes], list[bytes]]) -> tu
     return list(vocabulary), at, np.array(sizes, np.int64)
 
 
-def chunks(texts: Iterable[bytes], size: int = 16 << 20) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[bytes], size: int = 8 << 20) -> Iterator[list[bytes]]:
     """Lists of texts of about ``size`` bytes together; a longer text is a list of its own."""
     chunk, held = [], 0
     for text in texts:
