@@ -23,7 +23,7 @@ def check_post_performance(stops: DataFrame) -> DataFrame:
     """Stops handled and efficiency per place of stop.
 
     * total_stops, active_days (distinct stop dates) and stops_per_day (rounded
-      half up to two places);
+      half up to two places; NULL for a place whose stops have no date);
     * quick_stop_percent: stops labelled 0-15 Min (any case) among all stops;
     * avg_stop_minutes: mean minutes of stops with a known duration label;
     * arrest_rate_percent and search_rate_percent from the two flags.
@@ -42,7 +42,7 @@ def check_post_performance(stops: DataFrame) -> DataFrame:
         "country_name",
         "total_stops",
         "active_days",
-        (F.call_function("div", F.col("total_stops") * 200 + F.col("active_days"), F.col("active_days") * 2) / 100)
+        (F.call_function("div", F.col("total_stops") * 200 + F.col("active_days"), F.nullif(F.col("active_days") * 2, F.lit(0))) / 100)
         .alias("stops_per_day"),
         rate_percent("_quick", "total_stops").alias("quick_stop_percent"),
         mean_tenths_rounded("_tenths", "_timed").alias("avg_stop_minutes"),

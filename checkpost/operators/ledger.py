@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from checkpost.schema import SUBMISSION_COLUMNS
+from checkpost.schema import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 
 PARTITION_COLUMN = "logged_date"
+LEDGER_SCHEMA = StructType([*SUBMISSION_SCHEMA, StructField(PARTITION_COLUMN, DateType())])
+
+
+def utc_date(timestamp: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
 
 
 def merge_submissions(batch: DataFrame, ledger_path: str) -> DataFrame:
@@ -29,10 +36,10 @@ def merge_submissions(batch: DataFrame, ledger_path: str) -> DataFrame:
     fresh = (
         batch.select(*SUBMISSION_COLUMNS)
         .dropDuplicates(["request_id"])
-        .withColumn(PARTITION_COLUMN, F.to_date("logged_at"))
+        .withColumn(PARTITION_COLUMN, utc_date("logged_at"))
     )
     try:
-        known = spark.read.parquet(ledger_path).select("request_id", PARTITION_COLUMN)
+        known = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("request_id", PARTITION_COLUMN)
     except AnalysisException:
         known = None
     if known is not None:
@@ -41,10 +48,11 @@ def merge_submissions(batch: DataFrame, ledger_path: str) -> DataFrame:
         if None in dates:
             in_batch_dates = in_batch_dates | F.col(PARTITION_COLUMN).isNull()
         fresh = fresh.join(known.filter(in_batch_dates).select("request_id"), "request_id", "left_anti")
-    fresh.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(ledger_path)
+    # few files per day, and a very large day still split over several tasks
+    fresh.hint("rebalance", PARTITION_COLUMN).write.mode("append").partitionBy(PARTITION_COLUMN).parquet(ledger_path)
     return read_submission_ledger(spark, ledger_path)
 
 
 def read_submission_ledger(spark, ledger_path: str) -> DataFrame:
     """The stored submission ledger with the submission columns."""
-    return spark.read.parquet(ledger_path).select(*SUBMISSION_COLUMNS)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select(*SUBMISSION_COLUMNS)

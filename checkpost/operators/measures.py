@@ -123,18 +123,13 @@ def grouping_sets(stops: DataFrame, sets: list[list[str]]) -> tuple[DataFrame, l
     """Every count for several dimension sets in one aggregation over one scan.
 
     Every row is expanded once per set before the partial aggregation, so the
-    per-row work grows with the number of sets. A scan that yields fewer tasks
-    than the session has cores (a small or unsplittable file) is first spread
-    round-robin over the cores; a large table is left as scanned.
+    per-row work grows with the number of sets.
 
     Returns the result, with a ``grouping_id`` column telling the sets apart,
     and the order of dimensions that :func:`grouping_id_of` uses.
     """
     dims = list(dict.fromkeys(d for s in sets for d in s))
     keyed = _keyed(stops, dims)
-    cores = stops.sparkSession.sparkContext.defaultParallelism
-    if keyed.rdd.getNumPartitions() < cores:
-        keyed = keyed.repartition(cores)
     cube = keyed.groupingSets([[F.col(d) for d in s] for s in sets], *dims).agg(
         *measure_columns(), F.grouping_id().alias("grouping_id")
     )

@@ -9,23 +9,24 @@ whenever it arrives.
 
 Progress is recorded in a checkpoint folder. Append-only results go to the
 file sink, which commits each micro-batch exactly once through its own log.
-Running totals are written per micro-batch into an ``epoch=N`` folder: the
+Running totals are written per micro-batch into a folder of their own: the
 hourly counts in update mode (only the windows a batch changed), the single
-row of live totals in complete mode. A batch replayed after a restart finds its
-folder already committed and skips the write, so nothing is counted twice and
-nothing is deleted; readers take the newest version of each row.
+row of live totals in complete mode. A folder counts once a commit row names it,
+so half-written results are never read, replayed batches count once and nothing
+is deleted; readers take the newest version of each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from checkpost.functions import CLOCK_PATTERN, exactly_one, vehicle_key
 from checkpost.operators import prediction
-from checkpost.operators.ledger import PARTITION_COLUMN, read_submission_ledger
+from checkpost.operators.ledger import merge_submissions, read_submission_ledger
 from checkpost.schema import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 from checkpost.session import new_table_path
 from checkpost.sources import SUBMISSIONS_TABLE
@@ -57,20 +58,13 @@ def _start(writer, available_now: bool) -> StreamingQuery:
 def start_submission_ledger(
     stream: DataFrame, ledger_path: str, checkpoint_path: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append each distinct submission to the submission ledger exactly once.
+    """Merge each batch of submissions into the submission ledger, each submission once.
 
-    The ledger is partitioned by logging date, like the batch merge's ledger
-    (:func:`checkpost.operators.ledger.merge_submissions`); read it with
-    :func:`checkpost.operators.ledger.read_submission_ledger`.
+    Batches go through :func:`checkpost.operators.ledger.merge_submissions`, so a
+    replayed batch adds nothing, and streamed and batch merges can share a ledger.
     """
-    writer = (
-        stream.dropDuplicates(["request_id"])
-        .withColumn(PARTITION_COLUMN, F.to_date("logged_at"))
-        .writeStream.format("parquet")
-        .partitionBy(PARTITION_COLUMN)
-        .option("checkpointLocation", checkpoint_path)
-        .option("path", ledger_path)
-        .outputMode("append")
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        lambda batch, _: merge_submissions(batch, ledger_path)
     )
     return _start(writer, available_now)
 
@@ -120,9 +114,9 @@ def late_logs(submissions: DataFrame, max_delay_hours: float = DEFAULT_MAX_DELAY
     """Distinct submissions logged more than ``max_delay_hours`` after the stop they record."""
     delay = (F.unix_micros("logged_at") - _stop_micros()) / 3_600_000_000.0
     return (
-        submissions.dropDuplicates(["request_id"])
-        .select("request_id", "logged_at", "stop_date", "stop_time", delay.alias("delay_hours"))
+        submissions.select("request_id", "logged_at", "stop_date", "stop_time", delay.alias("delay_hours"))
         .filter(F.col("delay_hours") > max_delay_hours)
+        .dropDuplicates(["request_id"])
     )
 
 
@@ -160,32 +154,40 @@ WHERE delay_hours > 24
 
 
 def _write_epoch(batch: DataFrame, epoch_id: int, output_path: str) -> None:
-    """Write one micro-batch's full result to ``epoch=N`` unless that epoch is already committed."""
-    target = f"{output_path}/epoch={epoch_id}"
-    try:
-        batch.sparkSession.read.parquet(target).schema
-        return
-    except AnalysisException:
-        pass
-    batch.write.mode("append").parquet(target)
+    """Write one micro-batch's result to a folder of its own, then record that it is whole.
+
+    A crash in between leaves a folder that no reader looks at; the replayed
+    batch writes another.
+    """
+    attempt = uuid.uuid4().hex
+    batch.withColumns({"epoch": F.lit(epoch_id), "attempt": F.lit(attempt)}).write.mode("append").partitionBy(
+        "epoch", "attempt"
+    ).parquet(f"{output_path}/results")
+    done = batch.sparkSession.createDataFrame([(epoch_id, attempt)], "epoch long, attempt string")
+    done.coalesce(1).write.mode("append").parquet(f"{output_path}/commits")
+
+
+def _committed(spark: SparkSession, output_path: str) -> DataFrame:
+    """Rows of all whole results with their epoch; of an epoch written twice, one copy."""
+    commits = spark.read.parquet(f"{output_path}/commits").groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return spark.read.parquet(f"{output_path}/results").join(commits, ["epoch", "attempt"]).drop("attempt")
 
 
 def read_latest_epoch(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest committed result of a complete-mode running-total stream."""
-    epochs = spark.read.parquet(output_path)
+    epochs = _committed(spark, output_path)
     latest = epochs.agg(F.max("epoch")).first()[0]
     return epochs.filter(F.col("epoch") == latest).drop("epoch")
 
 
 def read_latest_versions(spark: SparkSession, output_path: str, keys: list[str]) -> DataFrame:
     """The newest version of every keyed row of an update-mode running-total stream."""
-    epochs = spark.read.parquet(output_path)
-    newest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return (
-        epochs.withColumn("_version", F.row_number().over(newest))
-        .filter(F.col("_version") == 1)
-        .drop("_version", "epoch")
+    epochs = _committed(spark, output_path)
+    columns = [c for c in epochs.columns if c != "epoch"]
+    newest = epochs.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.max_by(F.struct(*columns), "epoch").alias("_newest")
     )
+    return newest.select("_newest.*")
 
 
 def _start_totals(
@@ -298,7 +300,8 @@ SELECT (SELECT count(DISTINCT request_id) FROM stop_submissions) AS submissions,
 
 
 def _table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_submission_stream(spark, tables_dir, file_glob=f"{SUBMISSIONS_TABLE}.parquet")
+    # a pattern matches the table whether it is one file or a folder of part files
+    return read_submission_stream(spark, f"{tables_dir.rstrip('/')}/{SUBMISSIONS_TABLE}.parque[t]")
 
 
 def _run(query: StreamingQuery) -> None:

@@ -45,16 +45,3 @@ def test_refresh_writes_every_figure(spark, odd, tmp_path):
     manifest = dashboard.refresh_dashboard(read_ledger(spark, odd), str(tmp_path / "run"))
     names = {r.figure for r in manifest.collect()}
     assert names == set(dashboard.COUNT_FIGURES) | set(dashboard.MODE_FIGURES)
-
-
-def test_count_pass_spreads_only_narrow_scans(spark, odd):
-    from checkpost.operators.measures import grouping_sets
-
-    stops = read_ledger(spark, odd)
-    cores = spark.sparkContext.defaultParallelism
-    narrow, _ = grouping_sets(stops.coalesce(1), dashboard.count_sets())
-    wide, _ = grouping_sets(stops.repartition(cores * 2), dashboard.count_sets())
-    narrow_plan = narrow._jdf.queryExecution().executedPlan().toString()
-    wide_plan = wide._jdf.queryExecution().executedPlan().toString()
-    assert "RoundRobinPartitioning" in narrow_plan
-    assert wide_plan.count("RoundRobinPartitioning") == 1

@@ -244,3 +244,10 @@ def test_load_accepts_empty_log_and_missing_columns(spark, raw, tmp_path):
     assert loaded.filter(F.col("search_type") != "None").count() == 0
     assert loaded.filter(F.col("stop_duration").isNotNull()).count() == 0
     assert loaded.count() == 12
+
+
+def test_place_without_dates_has_no_daily_rate(stops):
+    from checkpost.operators.assessment import check_post_performance
+
+    undated = stops.withColumn("stop_date", F.lit(None).cast("date"))
+    assert {r.stops_per_day for r in check_post_performance(undated).collect()} == {None}

@@ -27,3 +27,11 @@ def test_one_seen_label_per_request(spark, sf001, job, target):
     seen = {r[0] for r in read_ledger(spark, sf001).select(target).distinct().collect() if r[0] is not None}
     predicted = {r[0] for r in got.select("predicted_value").distinct().collect()}
     assert predicted <= seen
+
+
+def test_many_gender_texts_train(spark):
+    # Made-up rows with more gender texts than the tree has bins by default.
+    rows = [(f"g{i % 200}", 20 + i % 40, i % 2, 0, "Citation" if i % 3 else "Warning") for i in range(900)]
+    stops = spark.createDataFrame(rows, "gender string, age int, search_flag int, drug_flag int, label_text string")
+    model = learning.fit_model(learning.weighted(stops))
+    assert learning.predict(model, stops).filter("predicted_value is null").count() == 0

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from checkpost.operators import prediction
-from checkpost.operators.ledger import read_submission_ledger
+from checkpost.operators.ledger import merge_submissions, read_submission_ledger
 from checkpost.plans import jobs
 from checkpost.sources import read_ledger, read_submissions
 from checkpost.streaming import submissions as streams
@@ -105,3 +105,33 @@ def test_late_logs_flag_only_late_submissions(spark, sf001, tmp_path):
     late = streams.late_logs(subs, max_delay_hours=24).toPandas()
     assert (late["delay_hours"] > 24).all()
     assert late["request_id"].is_unique
+
+
+def test_table_of_part_files_and_shared_ledger(spark, sf001, tmp_path):
+    """A stream reads every part file; a later batch merge into the same ledger keeps all rows."""
+    subs = read_submissions(spark, sf001)
+    subs.repartition(3).write.parquet(str(tmp_path / "stop_submissions.parquet"))
+    want = subs.select("request_id").distinct().count()
+    ledger = str(tmp_path / "ledger")
+    streams.start_submission_ledger(
+        streams._table_stream(spark, str(tmp_path)), ledger, str(tmp_path / "ckpt")).awaitTermination()
+    assert read_submission_ledger(spark, ledger).count() == want
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert merge_submissions(subs, ledger).count() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_half_written_totals_are_not_read(spark, tmp_path):
+    out = str(tmp_path / "totals")
+    batch = spark.createDataFrame([(1, 5)], "k long, n long")
+    batch.selectExpr("k", "99 n", "0 epoch", "'crashed' attempt").write.partitionBy("epoch", "attempt").parquet(f"{out}/results")
+    streams._write_epoch(batch, 0, out)
+    streams._write_epoch(batch, 0, out)
+    assert [tuple(r) for r in streams.read_latest_versions(spark, out, ["k"]).collect()] == [(1, 5)]
+
+
+def test_empty_first_delivery(spark, sf001, tmp_path):
+    assert merge_submissions(read_submissions(spark, sf001).limit(0), str(tmp_path / "ledger")).count() == 0
