@@ -162,7 +162,8 @@ def keep_good_documents(documents: DataFrame, policy: str = "prose") -> DataFram
     columns = documents.columns
     shut = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("document"),
                             F.col("text").alias("text"))
-    return rule_ledger(shut).filter(passes(policy)).select("document.*")
+    # A filter would be pushed below the measurements and take each of them apart for every word.
+    return rule_ledger(shut).select(F.inline(F.when(passes(policy), F.array("document"))))
 
 
 def quality_rules_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,3 +49,12 @@ def test_kept_documents_have_their_own_columns(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, None}
     assert quality.keep_good_documents(docs.filter(F.lit(False))).count() == 0
+
+
+def test_a_policy_keeps_whole_documents_and_measures_each_text_once(spark):
+    good = " ".join(f"word{i}" for i in range(20_000))
+    rows = [(1, good, "a"), (2, "too short", "b"), (3, None, "c"), (4, "again and again we say " * 9, "d")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_words string")
+    kept = quality.keep_good_documents(documents)
+    assert [tuple(row) for row in kept.collect()] == [rows[0]]
+    assert kept.columns == documents.columns
