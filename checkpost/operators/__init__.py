@@ -9,6 +9,8 @@ from checkpost.operators import (
     ledger,
     lookups,
     metrics,
+    patterns,
+    posts,
     prediction,
     quality,
     ranking,
@@ -25,6 +27,8 @@ __all__ = [
     "ledger",
     "lookups",
     "metrics",
+    "patterns",
+    "posts",
     "prediction",
     "quality",
     "ranking",

@@ -1,13 +1,14 @@
-"""Operational assessments: check-post workload and the violation detection rate.
+"""Operational assessments: workload of check posts and officers, and the violation detection rate.
 
-The ledger has no column that names a check post or an officer; the place of a
-stop (``country_name``) is the finest location it records, so workload is
-reported per place. Officer-level tracking needs an officer column in the data.
+The stop ledger names neither post nor officer, so its workload is per place of stop. Stops recorded
+at check posts name both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from checkpost.functions import (
@@ -17,6 +18,40 @@ from checkpost.functions import (
     mean_tenths_rounded,
     rate_percent,
 )
+from checkpost.operators.ledger import utc_date
+
+
+def _per_day() -> Column:
+    """``total_stops`` by ``active_days``, rounded half up to two places; NULL without days."""
+    twice = F.nullif(F.col("active_days") * 2, F.lit(0))
+    return F.call_function("div", F.col("total_stops") * 200 + F.col("active_days"), twice) / 100
+
+
+def post_performance(post_stops: DataFrame, by: Sequence[str] = ("post_id", "officer_id")) -> DataFrame:
+    """Stops handled and efficiency per check post and officer, or by other columns.
+
+    Stops per day count only days (UTC) with a stop; quick stops take at most 15 minutes; the mean
+    time is over known duration labels; an arrest is any outcome that mentions one. Stops without
+    an officer are a row of their own.
+    """
+    tenths = duration_tenths("stop_duration")
+    counts = post_stops.groupBy(*by).agg(
+        F.count("*").alias("total_stops"),
+        F.count_distinct(utc_date("stopped_at")).alias("active_days"),
+        F.count_if(equals_ignoring_case("stop_duration", "0-15 Min")).alias("_quick"),
+        F.sum(tenths).alias("_tenths"),
+        F.count(tenths).alias("_timed"),
+        F.count_if(contains_ignoring_case("stop_outcome", "arrest")).alias("_arrests"),
+    )
+    return counts.select(
+        *by,
+        "total_stops",
+        "active_days",
+        _per_day().alias("stops_per_day"),
+        rate_percent("_quick", "total_stops").alias("quick_stop_percent"),
+        mean_tenths_rounded("_tenths", "_timed").alias("avg_stop_minutes"),
+        rate_percent("_arrests", "total_stops").alias("arrest_rate_percent"),
+    )
 
 
 def check_post_performance(stops: DataFrame) -> DataFrame:
@@ -42,8 +77,7 @@ def check_post_performance(stops: DataFrame) -> DataFrame:
         "country_name",
         "total_stops",
         "active_days",
-        (F.call_function("div", F.col("total_stops") * 200 + F.col("active_days"), F.nullif(F.col("active_days") * 2, F.lit(0))) / 100)
-        .alias("stops_per_day"),
+        _per_day().alias("stops_per_day"),
         rate_percent("_quick", "total_stops").alias("quick_stop_percent"),
         mean_tenths_rounded("_tenths", "_timed").alias("avg_stop_minutes"),
         rate_percent("_arrests", "total_stops").alias("arrest_rate_percent"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
-from checkpost.schema import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
+from checkpost.functions import exactly_one, request_gender_key
+from checkpost.schema import LEDGER_COLUMNS, SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 
 PARTITION_COLUMN = "logged_date"
 LEDGER_SCHEMA = StructType([*SUBMISSION_SCHEMA, StructField(PARTITION_COLUMN, DateType())])
@@ -56,3 +57,41 @@ def merge_submissions(batch: DataFrame, ledger_path: str) -> DataFrame:
 def read_submission_ledger(spark, ledger_path: str) -> DataFrame:
     """The stored submission ledger with the submission columns."""
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select(*SUBMISSION_COLUMNS)
+
+
+def start_central_ledger(stops: DataFrame, path: str) -> DataFrame:
+    """Store a stop ledger to which submissions can be added; stops already there have no request_id."""
+    stops.select(F.lit(None).cast("long").alias("request_id"), *LEDGER_COLUMNS).write.parquet(path)
+    return stops.sparkSession.read.parquet(path)
+
+
+def add_submissions(submissions: DataFrame, path: str) -> DataFrame:
+    """Append submissions to the central ledger at ``path``, typed like its stops, each request_id once.
+
+    The entry form records no violation, outcome or arrest: the first two stay NULL, the flag is false.
+    """
+    spark = submissions.sparkSession
+    ledger = spark.read.parquet(path)
+    typed = submissions.dropDuplicates(["request_id"]).withColumns({
+        "driver_gender": F.when(F.col("driver_gender").isNotNull(), request_gender_key("driver_gender")),
+        "search_conducted": exactly_one("search_conducted") == 1,
+        "drugs_related_stop": exactly_one("drugs_related_stop") == 1,
+        "search_type": F.coalesce(F.nullif("search_type", F.lit("")), F.lit("None")),
+        "violation": F.lit(None).cast("string"),
+        "stop_outcome": F.lit(None).cast("string"),
+        "is_arrested": F.lit(False),
+    })
+    known = ledger.filter("request_id is not null").select("request_id")
+    typed.join(known, "request_id", "left_anti").select(*ledger.columns).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+CENTRAL_LEDGER_SQL = """
+SELECT NULL AS request_id, * FROM traffic_stops
+UNION ALL
+SELECT DISTINCT request_id, stop_date, stop_time, country_name,
+       CASE WHEN driver_gender IS NULL THEN NULL WHEN lower(driver_gender) LIKE 'm%' THEN 'M' ELSE 'F' END,
+       driver_age, driver_race, NULL, coalesce(search_conducted = '1', false), coalesce(nullif(search_type, ''), 'None'),
+       NULL, false, stop_duration, coalesce(drugs_related_stop = '1', false), vehicle_number
+FROM stop_submissions
+"""

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from checkpost.functions import (
     exactly_one,
+    history_gender_key,
+    rate_percent,
     request_gender_key,
     twelve_hour_clock,
 )
@@ -201,6 +203,35 @@ def predict_stop_outcomes(
     return scored.select("request_id", "match_level", "predicted_outcome", "predicted_violation")
 
 
+def score_past_stops(stops: DataFrame, cohorts: DataFrame, genders: DataFrame) -> DataFrame:
+    """How often the lookups' predictions are right on ``stops``, per match level.
+
+    The lookups should come from earlier stops. A prediction is right when it equals the recorded
+    value in any case; accuracy is in percent of the stops whose value is known.
+    """
+    requests = stops.select(
+        history_gender_key("driver_gender").alias("driver_gender"),
+        "driver_age",
+        F.col("search_conducted").cast("int").alias("search_flag"),
+        F.col("drugs_related_stop").cast("int").alias("drug_flag"),
+        "stop_outcome",
+        "violation",
+    )
+    hit = lambda value, predicted: F.count_if(F.lower(value) == F.lower(predicted))
+    levels = score_requests(requests, cohorts, genders).groupBy("match_level").agg(
+        F.count("*").alias("stops"),
+        F.count("stop_outcome").alias("outcome_known"),
+        hit("stop_outcome", "predicted_outcome").alias("outcome_hits"),
+        F.count("violation").alias("violation_known"),
+        hit("violation", "predicted_violation").alias("violation_hits"),
+    )
+    return levels.select(
+        "match_level", "stops",
+        "outcome_known", "outcome_hits", rate_percent("outcome_hits", "outcome_known").alias("outcome_accuracy"),
+        "violation_known", "violation_hits", rate_percent("violation_hits", "violation_known").alias("violation_accuracy"),
+    )
+
+
 _SCORED_SQL = f"""
 WITH cm AS ({COHORT_MODES_SQL}),
 gm AS ({GENDER_MODES_SQL}),
@@ -224,6 +255,27 @@ scored AS (
               AND cm.search_flag = r.search_flag AND cm.drug_flag = r.drug_flag
   LEFT JOIN gm ON gm.driver_gender = r.driver_gender)"""
 
+_EARLIER = "FROM traffic_stops WHERE stop_date < DATE '2012-01-01')"
+BACKTEST_SQL = f"""
+WITH cm AS ({COHORT_MODES_SQL.replace("FROM traffic_stops)", _EARLIER)}),
+gm AS ({GENDER_MODES_SQL.replace("FROM traffic_stops)", _EARLIER)}),
+r AS (SELECT upper(trim(driver_gender, ' \t\n\r\f\v')) AS g, driver_age AS a, CAST(search_conducted AS INTEGER) AS s,
+             CAST(drugs_related_stop AS INTEGER) AS d, lower(stop_outcome) AS o, lower(violation) AS v
+      FROM traffic_stops WHERE stop_date >= DATE '2012-01-01'),
+p AS (SELECT o, v, CASE WHEN cm.stop_count > 0 THEN 'exact' WHEN gm.stop_count > 0 THEN 'gender' ELSE 'default' END AS match_level,
+             CASE WHEN cm.stop_count > 0 THEN cm.predicted_outcome WHEN gm.stop_count > 0 THEN gm.predicted_outcome
+                  ELSE 'warning' END AS po,
+             CASE WHEN cm.stop_count > 0 THEN cm.predicted_violation WHEN gm.stop_count > 0 THEN gm.predicted_violation
+                  ELSE 'speeding' END AS pv
+      FROM r LEFT JOIN cm ON g = cm.driver_gender AND a = cm.driver_age AND s = cm.search_flag AND d = cm.drug_flag
+             LEFT JOIN gm ON g = gm.driver_gender),
+c AS (SELECT match_level, count(*) AS stops, count(o) AS ok, count(*) FILTER (WHERE o = lower(po)) AS oh,
+             count(v) AS vk, count(*) FILTER (WHERE v = lower(pv)) AS vh FROM p GROUP BY match_level)
+SELECT match_level, stops, ok AS outcome_known, oh AS outcome_hits, (oh * 20000 + ok) // (2 * nullif(ok, 0)) / 100 AS outcome_accuracy,
+       vk AS violation_known, vh AS violation_hits, (vh * 20000 + vk) // (2 * nullif(vk, 0)) / 100 AS violation_accuracy
+FROM c
+"""
+
 PREDICT_STOP_OUTCOMES_SQL = (
     _SCORED_SQL
     + """

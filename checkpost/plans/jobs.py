@@ -2,7 +2,8 @@
 
 A folder of tables holds ``traffic_stops.parquet`` (the ledger),
 ``stop_log_csv.parquet`` (the raw log as read from its text export) and
-``stop_submissions.parquet`` (form submissions). Jobs that must store a table
+``stop_submissions.parquet`` (form submissions), and for the jobs on check posts
+``post_stops.parquet`` and ``flagged_vehicles.parquet``. Jobs that must store a table
 write it under the session's shared storage folder (``spark.checkpoint.dir``),
 each run into a fresh folder, and return the stored table read back.
 """
@@ -10,6 +11,7 @@ each run into a fresh folder, and return the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from checkpost.operators import (
     assessment,
@@ -19,13 +21,15 @@ from checkpost.operators import (
     ledger,
     lookups,
     metrics,
+    patterns,
+    posts,
     prediction,
     quality,
     reports,
     vehicles,
 )
 from checkpost.session import new_table_path
-from checkpost.sources import read_ledger, read_stop_log, read_submissions
+from checkpost.sources import POST_STOPS_TABLE, read_ledger, read_stop_log, read_submissions, scan_table
 
 DEFAULT_COUNTRY = "Norvania"
 DEFAULT_PLATE = "RC 43 QF 2109"
@@ -222,7 +226,8 @@ def outcome_counts_by_violation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def check_post_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return assessment.check_post_performance(_stops(spark, tables_dir))
+    """Workload and efficiency per check post and officer."""
+    return assessment.post_performance(scan_table(spark, tables_dir, POST_STOPS_TABLE))
 
 
 def violation_detection_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,3 +352,34 @@ def learned_violation_predictions(spark: SparkSession, tables_dir: str) -> DataF
 def log_new_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the folder's delivered submissions into a new submission ledger and return it."""
     return ledger.merge_submissions(read_submissions(spark, tables_dir), new_table_path(spark, "submission_ledger"))
+
+
+def add_submissions_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the folder's stops and submissions as one new central ledger and return it."""
+    path = new_table_path(spark, "central_ledger")
+    ledger.start_central_ledger(_stops(spark, tables_dir), path)
+    return ledger.add_submissions(read_submissions(spark, tables_dir), path)
+
+
+# ---------------------------------------------------------------- check posts and patterns
+
+
+def vehicle_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.vehicle_movements(scan_table(spark, tables_dir, POST_STOPS_TABLE))
+
+
+def vehicles_travelling_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return posts.vehicles_travelling_together(scan_table(spark, tables_dir, POST_STOPS_TABLE))
+
+
+def crime_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return patterns.crime_patterns(_stops(spark, tables_dir))
+
+
+def backtest_predictions(spark: SparkSession, tables_dir: str, split_date: str = "2012-01-01") -> DataFrame:
+    """Accuracy, on stops since ``split_date``, of predictions learned from the stops before it."""
+    stops, split = _stops(spark, tables_dir), F.lit(split_date).cast("date")
+    history = stops.filter(F.col("stop_date") < split)
+    cohorts = _stored(prediction.cohort_modes(history), "past_cohort_modes")
+    genders = _stored(prediction.gender_modes(history), "past_gender_modes")
+    return prediction.score_past_stops(stops.filter(F.col("stop_date") >= split), cohorts, genders)

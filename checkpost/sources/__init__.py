@@ -1,7 +1,9 @@
 """Sources and sinks: Parquet tables, CSV exports and JDBC databases."""
 
 from checkpost.sources.tables import (
+    FLAGS_TABLE,
     LEDGER_TABLE,
+    POST_STOPS_TABLE,
     RAW_LOG_TABLE,
     SUBMISSIONS_TABLE,
     read_jdbc_table,
@@ -18,7 +20,9 @@ from checkpost.sources.tables import (
 )
 
 __all__ = [
+    "FLAGS_TABLE",
     "LEDGER_TABLE",
+    "POST_STOPS_TABLE",
     "RAW_LOG_TABLE",
     "SUBMISSIONS_TABLE",
     "read_jdbc_table",

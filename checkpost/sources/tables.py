@@ -15,6 +15,8 @@ from checkpost.schema import LEDGER_COLUMNS, SUBMISSION_COLUMNS
 LEDGER_TABLE = "traffic_stops"
 RAW_LOG_TABLE = "stop_log_csv"
 SUBMISSIONS_TABLE = "stop_submissions"
+POST_STOPS_TABLE = "post_stops"
+FLAGS_TABLE = "flagged_vehicles"
 
 
 def table_path(tables_dir: str, name: str) -> str:

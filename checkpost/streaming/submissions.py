@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from checkpost.functions import CLOCK_PATTERN, exactly_one, vehicle_key
-from checkpost.operators import prediction
+from checkpost.operators import posts, prediction
 from checkpost.operators.ledger import merge_submissions, read_submission_ledger
 from checkpost.schema import SUBMISSION_COLUMNS, SUBMISSION_SCHEMA
 from checkpost.session import new_table_path
-from checkpost.sources import SUBMISSIONS_TABLE
+from checkpost.sources import FLAGS_TABLE, POST_STOPS_TABLE, SUBMISSIONS_TABLE, scan_table
 
 DEFAULT_MAX_DELAY_HOURS = 24
 
@@ -342,3 +342,13 @@ def stream_live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_table_path(spark, "live_metrics")
     _run(start_live_metrics(_table_stream(spark, tables_dir), out, out + "_checkpoint"))
     return read_latest_epoch(spark, out)
+
+
+def stream_flagged_vehicle_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the folder's check-post stops past the flagged vehicles; return the alerts."""
+    out = new_table_path(spark, "flagged_vehicle_alerts")
+    schema = scan_table(spark, tables_dir, POST_STOPS_TABLE).schema
+    stops = spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{POST_STOPS_TABLE}.parque[t]")
+    alerts = posts.flagged_vehicle_alerts(stops, scan_table(spark, tables_dir, FLAGS_TABLE))
+    _run(_start(alerts.writeStream.format("parquet").option("checkpointLocation", out + "_checkpoint").option("path", out), True))
+    return spark.read.parquet(out)

@@ -46,7 +46,7 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-TABLES = ["traffic_stops", "stop_log_csv", "stop_submissions"]
+TABLES = ["traffic_stops", "stop_log_csv", "stop_submissions", "post_stops", "flagged_vehicles"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

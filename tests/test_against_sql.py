@@ -12,8 +12,11 @@ from checkpost.operators import (
     assessment,
     breakdowns,
     cleaning,
+    ledger,
     lookups,
     metrics,
+    patterns,
+    posts,
     prediction,
     quality,
     reports,
@@ -92,6 +95,12 @@ CASES = {
     "stream_submission_counts": (streams.stream_submission_counts_job, streams.SUBMISSION_COUNTS_SQL),
     "stream_live_metrics": (streams.stream_live_metrics_job, streams.LIVE_METRICS_SQL),
     "stream_late_logs": (streams.stream_late_logs_job, streams.LATE_LOGS_SQL),
+    "stream_flagged_vehicle_alerts": (streams.stream_flagged_vehicle_alerts_job, posts.FLAGGED_VEHICLE_ALERTS_SQL),
+    "vehicle_movements": (jobs.vehicle_movements, posts.VEHICLE_MOVEMENTS_SQL),
+    "vehicles_travelling_together": (jobs.vehicles_travelling_together, posts.VEHICLES_TRAVELLING_TOGETHER_SQL),
+    "crime_patterns": (jobs.crime_patterns, patterns.CRIME_PATTERNS_SQL),
+    "backtest_predictions": (jobs.backtest_predictions, prediction.BACKTEST_SQL),
+    "add_submissions_to_ledger": (jobs.add_submissions_to_ledger, ledger.CENTRAL_LEDGER_SQL),
 }
 
 ORDERED = {
