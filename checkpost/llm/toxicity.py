@@ -136,8 +136,20 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     """
     known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = [known.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
-    rows = documents.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").toArrow()
-    return fit(list(utf8_rows(rows.column("text").combine_chunks())), rows.column("toxic").to_numpy())
+    rows = documents.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, known = [], []
+        for batch in batches:
+            texts += utf8_rows(batch.column("text"))
+            known += batch.column("toxic").to_pylist()
+        model = fit(texts, np.array(known, np.int64))
+        yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [float(model.bias)]})
+
+    # The sample is fitted in one task, in a fixed order, so that reruns give the same weights.
+    sample_rows = rows.select("doc_id", "text", "toxic").repartition(1).sortWithinPartitions("doc_id", "text")
+    learned = sample_rows.mapInArrow(learn, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(learned.weights), learned.bias) if learned else fit([], np.zeros(0, np.int64))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
