@@ -3,6 +3,9 @@
 A distinct-count sketch of sites is kept per line and merged by aggregation, so a line that is on a
 third of all documents costs no more than one sketch per task. Only lines whose estimate lies near
 the threshold are counted exactly.
+
+A document in which every line is widespread is itself a copy. It is left whole, for document
+deduplication to find; cutting it would only hide that. All others lose their widespread lines.
 """
 
 from __future__ import annotations
@@ -16,18 +19,19 @@ from checkpost.sources import scan_table
 
 MIN_SITES = 10
 
-# A document that is mostly made of widespread lines is itself a copy. It is left whole, for document
-# deduplication to find; cutting it would only hide that.
-MAX_SHARE = 0.5
-
 SKETCH_BITS = 10
 MARGIN = 0.15  # over four standard errors of a sketch of this size
 
 
+def _filled(line: Column) -> Column:
+    return line.rlike(r"[^ \t-\r]")
+
+
 def _lines(documents: DataFrame, text: str, *more: Column) -> DataFrame:
-    """Non-blank lines with their place in the text."""
-    lines = documents.select(*more, F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("place", "line"))
-    return lines.filter(F.col("line").rlike(r"[^ \t-\r]"))
+    """Non-blank lines with their place in the text; ``more`` is computed once per document, not per line."""
+    texts = documents.select(*more, F.split(F.col(f"`{text}`"), "\n").alias("lines"))
+    lines = texts.select(*texts.columns[:-1], F.posexplode("lines").alias("place", "line"))
+    return lines.filter(_filled(F.col("line")))
 
 
 def widespread_lines(documents: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
@@ -45,13 +49,10 @@ def widespread_lines(documents: DataFrame, text: str = "text", site: str = "sour
     return sure.select("line_hash").union(exact.filter(F.col("count") >= min_sites).select("line_hash"))
 
 
-def drop_widespread_lines(
-    documents: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES, max_share: float = MAX_SHARE
-) -> DataFrame:
+def drop_widespread_lines(documents: DataFrame, text: str = "text", site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` without boilerplate lines, and ``n_lines_cut`` with the number cut from each.
 
-    Documents of which more than ``max_share`` of the characters would go keep their text, as do those
-    without such lines. NULL and empty texts stay as they are; no row is dropped. An input column
+    Documents that have no other lines keep their text, as do those without such lines. NULL and empty texts stay as they are; no row is dropped. An input column
     named ``n_lines_cut`` is replaced.
     """
     spark = documents.sparkSession
@@ -59,12 +60,12 @@ def drop_widespread_lines(
     widespread_lines(documents, text, site, min_sites).withColumn("cut", F.lit(True)).write.parquet(found)
     # Equal texts lose equal lines, so the cuts are gathered once per text, however many copies there are.
     keys = [F.xxhash64(F.col(f"`{text}`")).alias("_key"), F.length(F.col(f"`{text}`")).alias("_size")]
-    lines = _lines(documents, text, *keys).withColumn("line_hash", F.xxhash64("line"))
-    hits = join_lookup(lines.withColumn("long", F.length("line")).drop("line"), spark.read.schema("line_hash long, cut boolean").parquet(found),
+    filled = F.size(F.filter(F.split(F.col(f"`{text}`"), "\n"), _filled)).alias("filled")
+    lines = _lines(documents, text, *keys, filled).withColumn("line_hash", F.xxhash64("line"))
+    hits = join_lookup(lines.drop("line"), spark.read.schema("line_hash long, cut boolean").parquet(found),
                        "line_hash", "inner")
-    per_text = hits.groupBy("_key", "_size").agg(F.collect_set(F.struct("place", "long")).alias("_cut"))
-    loss = F.aggregate("_cut", F.lit(0), lambda n, c: n + c["long"])
-    per_text.filter(loss <= max_share * F.col("_size")).select("_key", "_size", F.col("_cut.place").alias("_cut")).write.parquet(cuts)
+    per_text = hits.groupBy("_key", "_size", "filled").agg(F.collect_set("place").alias("_cut"))
+    per_text.filter(F.size("_cut") < F.col("filled")).select("_key", "_size", "_cut").write.parquet(cuts)
     keyed = documents.withColumns({"_key": keys[0], "_size": keys[1]})
     joined = join_lookup(keyed, spark.read.schema("_key long, _size int, _cut array<int>").parquet(cuts), ["_key", "_size"])
     kept = F.filter(F.split(F.col(f"`{text}`"), "\n"), lambda line, place: ~F.array_contains("_cut", place))

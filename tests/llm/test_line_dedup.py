@@ -21,3 +21,12 @@ def test_cuts_lines_on_many_sites_only(spark):
         assert found[100 + i].text == "a copied text\nin two lines"
     assert (found[200].text, found[201].text, found[None].text) == (None, "", "and a longer line that stays here")
     assert line_dedup.drop_widespread_lines(docs.filter(F.lit(False))).count() == 0
+
+
+def test_boilerplate_goes_however_much_of_a_document_it_is(spark):
+    # Invented lines: the menu is nine tenths of each document that has a line of its own.
+    menu = "Home | News | Contact | About this site | Terms of use | Privacy | Jobs | Help"
+    rows = [(i, f"{menu}\n\nown {i}\n{menu}", f"site{i}") for i in range(12)] + [(50, f"{menu}\n \n{menu}", "site1")]
+    found = {r.doc_id: (r.text, r.n_lines_cut) for r in line_dedup.drop_widespread_lines(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: (f"\nown {i}", 2) for i in range(12)} | {50: (rows[-1][1], 0)}
