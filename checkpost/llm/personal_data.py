@@ -1,18 +1,20 @@
 """Personal data in texts: patterns, and a skip-chain model that labels what they leave out.
 
 Patterns find e-mail and IP addresses, card and phone numbers. The words that hold a digit or an @
-then form a skip-chain conditional random field per document: neighbouring words and distant
-repetitions of the same word share potentials, and loopy message passing spreads what is known. So a
-number written once in full also marks its later mentions that no pattern accepts. The potentials
-come from how the patterns label words of each shape in the whole corpus.
+then form a skip-chain conditional random field per document: neighbouring words share potentials,
+as do all mentions of a word with one node that stands for the word, and loopy message passing
+spreads what is known. A pattern match settles the word's node, so a number written once in full also
+marks its later mentions that no pattern accepts, however many there are. The potentials come from
+how the patterns label words of each shape in the whole corpus.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from statistics import mode
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ _TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 
 SLOTS = 1 << 14
 ROUNDS = 8
-SAME_WORD = 8.0  # log potential for equal labels of repeated words
+SAME_WORD = 8.0  # log potential for equal labels of a repeated word and its mentions
 FLOOR = -4.0  # a word's shape alone never rules a label out
 SURE = 0.9
 
@@ -113,25 +115,32 @@ def propagate(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarray, roun
 def _more_spans(texts: list[tuple], shapes: np.ndarray, pairs: np.ndarray) -> list[list[tuple[int, int, int]]]:
     """Per text the spans of words that only the model labels; all texts of a batch form one graph."""
     nodes, edges, kinds, owners = [], [], [], []
+    only = lambda label: np.where(np.arange(5) == label, 0.0, -np.inf)
     for text, (words, labels, _) in enumerate(texts):
-        last: dict[str, int] = {}
+        mentions: defaultdict[str, list[tuple[int, int]]] = defaultdict(list)
         for i, ((start, _, word), label) in enumerate(zip(words, labels, strict=True)):
             node, bare = len(nodes), re.sub(r"[\W_]+", "", word)
-            potential = shapes[_shape(word)]
-            nodes.append(np.where(np.arange(5) == label, 0.0, -30.0) if label else potential)
+            nodes.append(only(label) if label else shapes[_shape(word)])
             owners.append((text, i))
             if i and words[i - 1][1] + 1 == start:
                 edges.append((node - 1, node))
                 kinds.append(0)
-            if bare in last and len(bare) > 3:
-                edges.append((last[bare], node))
-                kinds.append(1)
-            last[bare] = node
+            if len(bare) > 3:
+                mentions[bare].append((node, label))
+        for same in mentions.values():
+            known, unknown = [label for _, label in same if label], [node for node, label in same if not label]
+            if unknown and len(same) > 1:
+                edges += [(node, len(nodes)) for node in unknown]
+                kinds += [1] * len(unknown)
+                nodes.append(only(mode(known)) if known else np.zeros(5))
+                owners.append(None)
     added: list[list] = [[] for _ in texts]
     if nodes:
         tables = np.stack([pairs, SAME_WORD * np.eye(5)])[np.array(kinds, np.int64)]
         chances = propagate(np.array(nodes), np.array(edges, np.int64).reshape(-1, 2), tables)
         for node in np.flatnonzero(chances[:, 1:].max(axis=1) > SURE):
+            if owners[node] is None:
+                continue
             text, i = owners[node]
             words, labels, _ = texts[text]
             if not labels[i]:

@@ -39,3 +39,14 @@ def test_repeated_number_is_marked_where_no_pattern_accepts_it(spark):
         spans = [(row.text[s.start : s.end], s.kind) for s in row.personal_data.model]
         assert spans == ([("4930123456789", "phone")] if row.text == text else [])
     assert pii.find_personal_data(docs.filter("false")).count() == 0
+
+
+def test_every_later_mention_is_marked(spark):
+    # Made up: numbers that are written once in full, then without the plus sign 2 and 20 times.
+    texts = {n: "Call +4930123456789 now." + " Or dial 4930123456789 later." * n for n in (2, 20)}
+    # The shape alone must speak against a number, as it does where patterns rarely accept it.
+    rows = [*texts.items(), (0, "order 1234567890123 came " * 200)]
+    found = {r.doc_id: r for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for n, text in texts.items():
+        assert [(text[s.start : s.end], s.kind) for s in found[n].personal_data.model] == [("4930123456789", "phone")] * n
+    assert found[0].personal_data.model == []
