@@ -2,11 +2,14 @@
 
 The model is context-tree weighting over bytes. Each byte is eight binary decisions; for every
 decision the Krichevsky-Trofimov estimates of all context lengths, from none to ``DEPTH`` bytes, are
-mixed with the weights that the counts of the whole corpus imply. Contexts rarer than one in
-``RARE`` bytes are not lengthened further, so the tree has a bounded size at any corpus size.
-
-A word-frequency baseline is scored beside it. Counts of frequent words (more than one in
-``RARE_WORD`` tokens, so of bounded number) travel to the tasks; those of all others are joined.
+mixed with the weights that the counts of the whole corpus imply. Every context that occurs counts,
+so the tree grows with the corpus. It is never in one place: tasks hold the contexts that share their
+nearest ``NEAR`` bytes, only the few shorter ones are gathered, and the chance of each byte after its
+context is stored in a table.
+
+A word-frequency baseline is scored beside it. Counts of frequent words and chances of frequent bytes
+in context (more than one in ``RARE`` of all, so of bounded number) travel to the tasks; those of all
+others are joined.
 """
 
 from __future__ import annotations
@@ -26,8 +29,8 @@ from checkpost.session import new_table_path
 from checkpost.sources import scan_table
 
 DEPTH = 4
-RARE = 1 << 16
-RARE_WORD = 1 << 21
+NEAR = 2
+RARE = 1 << 21
 END = b"\n"  # no word contains it
 
 _8, _255 = np.uint64(8), np.uint64(255)
@@ -73,12 +76,17 @@ def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 class ContextTree:
     """Weights and estimates per context length and bit, from sorted tables of grams and counts."""
 
-    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]]):
-        """``tables[d]`` holds the grams of ``d`` context bytes and one more, sorted, and their counts."""
+    def __init__(self, tables: list[tuple[np.ndarray, np.ndarray]], below: list[tuple] | None = None):
+        """``tables[d]`` holds the grams of ``d`` context bytes and one more, sorted, and their counts.
+
+        A tree may lack its shortest contexts (empty tables) or its longest; ``below`` then holds per bit
+        the ``tops`` of the trees with the contexts that are one byte longer than the last table's.
+        """
         self.depth = len(tables) - 1
         self.nodes: list[list] = [[None] * 8 for _ in tables]
+        self.tops: list[tuple | None] = []  # per bit: keys, log weighted probabilities, zeros and ones of the shortest contexts
         for bit in range(8):
-            longer = None
+            longer = below[bit] if below else None
             for depth in range(self.depth, -1, -1):
                 grams, counts = tables[depth]
                 if not len(grams):
@@ -101,6 +109,7 @@ class ContextTree:
                     weight = np.exp(own - math.log(2) - weighted)
                 self.nodes[depth][bit] = (keys, weight.astype(np.float32), ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32))
                 longer = keys, weighted, zeros, ones
+            self.tops.append(longer)
 
     def log10(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after the others; ``grams`` sorted and distinct."""
@@ -149,23 +158,64 @@ def corpus_counts(documents: DataFrame, text: str, depth: int = DEPTH) -> DataFr
     return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def _context_tables(grams: DataFrame, depth: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Gram tables per context length, in which contexts of over two bytes occur once in RARE bytes or more."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
+def _tables(grams: np.ndarray, counts: np.ndarray, depth: int, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Tables of a ContextTree from whole grams; those of other ``lengths`` are empty."""
     tables = []
-    for length in range(depth + 1):
+    for length in range(lengths.stop):
         # nearest bytes come first: cut the far end of the context, keep the symbol
-        context = F.shiftrightunsigned("key", 8 * (depth - length + 1))
-        table = grams.select(context.alias("context"), F.col("key").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-        if length > 2:
-            often = table.groupBy("context").agg(F.sum("n").alias("all")).filter(F.col("all") * RARE >= total)
-            table = table.join(often.select("context"), "context", "left_semi")
-        table = table.groupBy("context", "symbol").agg(F.sum("n").alias("n")).toArrow()
-        context, symbol, count = (table.column(c).to_numpy() for c in ("context", "symbol", "n"))
-        tables.append(_merge((context.astype(np.uint64) << _8) | symbol.astype(np.uint64), count.astype(np.float64)))
+        short = (grams >> np.uint64(8 * (depth - length + 1)) << _8) | (grams & _255)
+        tables.append(_merge(short, counts) if length in lengths else (grams[:0], counts[:0]))
     return tables
 
 
+def byte_chances(grams: DataFrame, depth: int = DEPTH, near: int = NEAR) -> DataFrame:
+    """log10 probability (``chance``) of each gram's last byte after the others.
+
+    ``grams`` has ``key`` and ``n``, the count to learn from; grams with a count of 0 get a chance too.
+    """
+    near = min(near, depth)
+    # contexts with equal nearest bytes, and all longer ones, depend on no others
+    parts = grams.select("key", "n").repartition(F.shiftrightunsigned("key", 8 * (depth - near + 1)))
+
+    def part(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, ContextTree]:
+        table = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
+        keys, counts = _merge(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy().astype(np.float64))
+        seen = counts > 0
+        return keys, counts, ContextTree(_tables(keys[seen], counts[seen], depth, range(near, depth + 1)))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bit, top in enumerate(part(batches)[2].tops):
+            if top:
+                keys, *values = top
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), bit)), pa.array(keys.view(np.int64)), *map(pa.array, values)],
+                                                 ["bit", "key", "weighted", "zeros", "ones"])
+
+    # at most 256 ** near contexts with 255 decisions each
+    tops = parts.mapInArrow(summarise, "bit long, key long, weighted double, zeros double, ones double").toArrow()
+    bits, keys, *values = (column.to_numpy() for column in tops.columns)
+    below = []
+    for bit in range(8):
+        own = np.flatnonzero(bits == bit)
+        own = own[np.argsort(keys[own])]
+        below.append((keys[own].view(np.uint64), *(x[own] for x in values)))
+    # the last bit's decisions hold each symbol's count
+    keys, _, zeros, ones = below[7]
+    whole = (keys >> np.uint64(7) << _8) | ((keys & np.uint64(127)) << np.uint64(1))
+    whole, counts = np.r_[whole, whole | np.uint64(1)], np.r_[zeros, ones]
+    whole, counts = whole[counts > 0], counts[counts > 0]
+    top = grams.sparkSession.sparkContext.broadcast(ContextTree(_tables(whole, counts, near, range(near)), below).nodes)
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, tree = part(batches)
+        tree.nodes[:near] = top.value
+        for at in range(0, len(keys), 1 << 18):
+            some = slice(at, at + (1 << 18))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[some].view(np.int64)), pa.array(counts[some].astype(np.int64)),
+                                              pa.array(tree.log10(keys[some]))], ["key", "n", "chance"])
+
+    return parts.mapInArrow(chances, "key long, n long, chance double")
+
+
 def score_texts(
     documents: DataFrame, learn_from: Column, key: list[str], text: str = "text", depth: int = DEPTH
 ) -> DataFrame:
@@ -177,44 +227,58 @@ def score_texts(
     and ``bits_per_byte``. Repeated rows are scored each. Nothing to learn from leaves uniform chances.
     """
     spark = documents.sparkSession
-    path = new_table_path(spark, "corpus_counts")
-    corpus_counts(documents.filter(learn_from), text, depth).write.partitionBy("kind").parquet(path)
+    path, chance_path = new_table_path(spark, "corpus_counts"), new_table_path(spark, "byte_chances")
+    learn = F.coalesce(learn_from, F.lit(False))
+    # what only the other texts hold counts as never seen, but needs a chance
+    others = corpus_counts(documents.filter(~learn), text, depth).filter("kind = 1").withColumn("n", F.lit(0).cast("long"))
+    corpus_counts(documents.filter(learn), text, depth).union(others).write.partitionBy("kind").parquet(path)
     counts = spark.read.schema("key long, n long, kind int").parquet(path)
     words = counts.filter("kind = 0").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    often = words.filter(F.col("n") * RARE_WORD >= total).toArrow()
+    often = words.filter(F.col("n") * RARE >= total).toArrow()
     frequent = _merge(often.column("key").to_numpy(), often.column("n").to_numpy())
-    tree = ContextTree(_context_tables(counts.filter("kind = 1"), depth))
-    model = spark.sparkContext.broadcast((tree, frequent))
+    grams = counts.filter("kind = 1").groupBy("key").agg(F.sum("n").alias("n"))
+    byte_chances(grams, depth).write.parquet(chance_path)
+    chances = spark.read.schema("key long, n long, chance double").parquet(chance_path)
+    n_bytes = chances.agg(F.sum("n")).first()[0] or 0
+    often = chances.filter((F.col("n") > 0) & (F.col("n") * RARE >= n_bytes)).select("key", "chance").orderBy("key").toArrow()
+    likely = often.column("key").to_numpy().view(np.uint64), often.column("chance").to_numpy()
+    model = spark.sparkContext.broadcast((likely, frequent))
     log_rest = math.log10(total + 0.1 * (distinct + 1))
+    known = words.select(F.lit(0).alias("kind"), "key", F.col("n").cast("double").alias("value")).union(
+        chances.select(F.lit(1), "key", "chance"))
 
     kind = "struct<totals:struct<n_tokens:long,n_known:long,base:double,score:double,n_bytes:long>,joined:array<long>>"
 
     @F.arrow_udf(kind)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tree, frequent = model.value
+        likely, frequent = model.value
         for batch in batches:
-            parts = [_score_chunk(chunk, tree, *frequent, log_rest) for chunk in chunks(utf8_rows(batch))]
+            parts = [_score_chunk(chunk, depth, *likely, *frequent, log_rest) for chunk in chunks(utf8_rows(batch))]
             yield pa.concat_arrays(parts) if parts else pa.array([], _SCORED)
 
     each = documents.select(*key, F.col(f"`{text}`").alias("_text"), F.monotonically_increasing_id().alias("_row"))
     each = each.withColumn("_s", score("_text"))
-    # A text gives a row for each word whose count must be joined, and before those one for its totals.
-    each = each.select(*key, "_row", "_s.totals", F.posexplode("_s.joined").alias("n", "word"))
-    each = each.select("_row", "word", F.when(F.col("n") == 0, F.struct("totals", *key)).alias("of"),
-                       F.when(F.col("n") == 0, 0).otherwise(1).alias("n"))
-    have = F.coalesce(words["n"], F.lit(0))
-    joined = each.join(words, each["word"] == words["key"], "left").select(
-        "_row", "of", F.when(have > 0, each["n"]).otherwise(0).alias("known"), (each["n"] * F.log10(have + 0.1)).alias("base"))
-    result = joined.groupBy("_row").agg(F.max("of").alias("of"), F.sum("known").alias("known"), F.sum("base").alias("base"))
+    # A text gives a row for each word and byte in context that must be joined, and before those one for its totals.
+    each = each.select(*key, "_row", "_s.totals", F.posexplode("_s.joined").alias("n", "wanted"))
+    is_gram = F.col("n") > F.col("totals.n_tokens") - F.col("totals.n_known")
+    each = each.select("_row", "wanted", F.when(F.col("n") == 0, F.struct("totals", *key)).alias("of"), is_gram.cast("int").alias("part"),
+                       (F.col("n") > 0).alias("counts"))
+    joined = each.join(known, (each["wanted"] == known["key"]) & (each["part"] == known["kind"]), "left")
+    have, word = F.coalesce("value", F.lit(0.0)), F.col("counts") & (F.col("part") == 0)
+    joined = joined.select("_row", "of", F.when(word & (have > 0), 1).otherwise(0).alias("known"),
+                           F.when(word, F.log10(have + 0.1)).otherwise(0.0).alias("base"),
+                           F.when(F.col("part") == 1, have).otherwise(0.0).alias("score"))
+    result = joined.groupBy("_row").agg(F.max("of").alias("of"), *[F.sum(c).alias(c) for c in ("known", "base", "score")])
+    score = F.col("of.totals.score") + F.col("score")
     return result.select(
         *[F.col(f"of.{c}").alias(c) for c in key],
         F.col("of.totals.n_tokens").alias("n_tokens"),
         (F.col("of.totals.n_known") + F.col("known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("of.totals.base") + F.col("base")).alias("base_score"),
-        F.col("of.totals.score").alias("score"),
-        (-F.col("of.totals.score") / math.log10(2) / F.col("of.totals.n_bytes")).alias("bits_per_byte"),
+        score.alias("score"),
+        (-score / math.log10(2) / F.col("of.totals.n_bytes")).alias("bits_per_byte"),
     )
 
 
@@ -224,16 +288,24 @@ _SCORED = pa.struct([
     ("joined", pa.list_(pa.int64()))])
 
 
-def _score_chunk(texts: list[bytes], tree: ContextTree, keys: np.ndarray, numbers: np.ndarray, log_rest: float) -> pa.Array:
-    """Totals of each text over the words with a known count, and the keys of its other words.
+def _score_chunk(
+    texts: list[bytes], depth: int, likely: np.ndarray, chances: np.ndarray, keys: np.ndarray, numbers: np.ndarray, log_rest: float
+) -> pa.Array:
+    """Totals of each text over what the frequent words and grams tell, and the keys of its other words, then grams.
 
     The first key of each text stands for the totals: it spreads them over the join's tasks.
     """
     sizes = np.array([len(text) + 1 for text in texts])
     starts = np.cumsum(sizes) - sizes
-    grams = byte_grams(texts, tree.depth)
+    grams = byte_grams(texts, depth)
     distinct = np.unique(grams)
-    chance = np.add.reduceat(values_of(grams, distinct, tree.log10(distinct)), starts)
+    place = np.minimum(np.searchsorted(likely, distinct), max(len(likely) - 1, 0))
+    chance = np.where(likely[place] == distinct, chances[place], np.nan) if len(likely) else np.full(len(distinct), np.nan)
+    chance = values_of(grams, distinct, chance)
+    unlikely = np.isnan(chance)
+    n_unlikely = np.add.reduceat(unlikely.astype(np.int64), starts)
+    chance = np.add.reduceat(np.where(unlikely, 0.0, chance), starts)
+    grams = grams[unlikely].view(np.int64)
 
     vocabulary, at, n_words = index_words(texts, words_and_end)
     hashed = np.fromiter(map(word_key, vocabulary), np.int64, len(vocabulary))
@@ -244,11 +316,13 @@ def _score_chunk(texts: list[bytes], tree: ContextTree, keys: np.ndarray, number
     rare = count[at] == 0
     n_rare = np.add.reduceat(rare.astype(np.int64), starts)
     firsts = np.fromiter(map(word_key, texts), np.int64, len(texts))
-    joined = np.insert(hashed[at[rare]], np.cumsum(n_rare) - n_rare, firsts)
+    # per text: the first key, its rare words, its unlikely grams
+    owners = np.r_[np.arange(len(texts)), np.repeat(np.arange(len(texts)), n_rare), np.repeat(np.arange(len(texts)), n_unlikely)]
+    joined = np.r_[firsts, hashed[at[rare]], grams][np.argsort(owners, kind="stable")]
     totals = [n_words, n_words - n_rare, np.add.reduceat(logs[at], starts) - n_words * log_rest, chance, sizes]
     return pa.StructArray.from_arrays([
         pa.StructArray.from_arrays([pa.array(x) for x in totals], fields=list(_SCORED.field("totals").type)),
-        pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_rare + 1)].astype(np.int32)), pa.array(joined)),
+        pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(n_rare + n_unlikely + 1)].astype(np.int32)), pa.array(joined)),
     ], fields=list(_SCORED))
 
 

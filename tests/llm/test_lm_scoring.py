@@ -54,7 +54,7 @@ def test_next_byte_chances_sum_to_one():
 
 
 def test_baseline_equals_plain_counts_and_odd_rows_are_scored(spark, monkeypatch):
-    monkeypatch.setattr(lm, "RARE_WORD", 8)  # so that both frequent and joined words occur
+    monkeypatch.setattr(lm, "RARE", 8)  # so that both frequent and joined words occur
     texts = ["The cat sat.", "the CAT ran\x0boff", None, "", "É é \n the", "the " * 50, "new words only here", "The cat sat."]
     rows = [(i % 5 if i else None, t, i != 6, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean, score string")
@@ -75,3 +75,21 @@ def test_hashed_lookup_finds_every_value():
     wanted = np.random.default_rng(2).choice(keys, 20000)
     assert (values_of(wanted, keys, keys * np.uint64(3)) == wanted * np.uint64(3)).all()
     assert len(values_of(wanted[:0], keys[:0], keys[:0])) == 0
+
+
+def test_every_context_counts_however_large_the_corpus(spark, monkeypatch):
+    """Scores equal those of one tree over all contexts, be they joined or sent to the tasks."""
+    # Invented: the rare text's contexts are fewer than one in 65,536 bytes.
+    texts = ["the cat sat on the mat " * 9000, "quixotic jazz vexes", "quixotic jazz vexes", "", None]
+    held_out = ["quixotic cats", "\u00e9"]
+    grams, counts = np.unique(lm.byte_grams([(t or "").encode() for t in texts], lm.DEPTH), return_counts=True)
+    tree = lm.ContextTree(lm._tables(grams, counts.astype(float), lm.DEPTH, range(lm.DEPTH + 1)))
+    want = []
+    for text in texts + held_out:
+        own, n = np.unique(lm.byte_grams([(text or "").encode()], lm.DEPTH), return_counts=True)
+        want.append((tree.log10(own) * n).sum())
+    docs = spark.createDataFrame([(i, t, i < len(texts)) for i, t in enumerate(texts + held_out)], "doc_id long, text string, learn boolean")
+    for rare in (8, 1 << 21):
+        monkeypatch.setattr(lm, "RARE", rare)
+        found = {r.doc_id: r.score for r in lm.score_texts(docs, F.col("learn"), ["doc_id"]).collect()}
+        assert np.allclose([found[i] for i in range(len(want))], want, rtol=1e-5)
