@@ -18,3 +18,21 @@ def test_own_notices_come_before_those_of_the_nearest_directory(spark):
         "z/all.txt": ("proprietary", "z/all.txt"), "z/license.md": ("MIT", "LICENSE"),
     }
     assert license_scan.scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_common_licences_and_their_versions(spark):
+    # Invented files with the usual notices.
+    gnu = ("/*\n * This {} is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License\n"
+           " * as published by the Free Software Foundation; either version {}\n * of the License, or (at your option) any later version.\n */\nint x;")
+    bsd = ("Copyright (c) 2020, Jane Doe\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n\n2. Redistributions in binary form must reproduce it.\n")
+    texts = {
+        "GNU General Public License, version 2": "GPL-2.0", "GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "MIT License": "MIT", "BSD 2-Clause License": "BSD-2-Clause", "ISC License": "ISC", "Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Copyright (c) 2020 Jane Doe. All rights reserved.": "proprietary", "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+        gnu.format("program", "", 2): "GPL-2.0", gnu.format("library", "Lesser ", 2.1): "LGPL-2.1", bsd: "BSD-2-Clause",
+        bsd + "3. Neither the name of the holder may be used.": "BSD-3-Clause", "The general public was there, free of charge.": None,
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame([(f"f{i}", text) for i, text in enumerate(texts)], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {f"f{i}": name for i, name in enumerate(texts.values())}
