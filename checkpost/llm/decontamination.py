@@ -28,7 +28,7 @@ _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 9
                 for c in range(256))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-LEAKS = "struct<n_words:long,longest:long,items:array<string>,spans:array<struct<first:long,last:long>>>"
+LEAKS = "struct<n_words:long,longest:long,items:array<string>,spans:array<struct<first:long,last:long,start:long,end:long>>>"
 
 
 def normal_words(text: bytes | None) -> list[bytes]:
@@ -153,7 +153,7 @@ def find_leaks(
     A window is ``window`` consecutive words of an item, or a shorter item as a whole. ``leaks``
     holds the document's number of words, the longest match in words, the ids of items with a window
     in it (sorted as text; an item without an id marks words but is not named) and the spans of words
-    inside such windows, first to last, counted from 0. Texts that are NULL or empty have no words,
+    inside such windows, first to last, counted from 0, with their start and end in code points. Texts that are NULL or empty have no words,
     and an empty benchmark leaks nowhere. An input column named ``leaks`` is replaced.
     """
     spark = documents.sparkSession
@@ -176,8 +176,9 @@ def find_leaks(
                         every, spans = sorted([*spans, *([s["first"], s["last"]] for s in known["spans"])]), []
                         for first, last in every:
                             _cover(spans, first, max(last, spans[-1][1] if spans and spans[-1][1] >= first else last))
-                    rows.append({"n_words": len(words), "longest": longest, "items": sorted(items),
-                                 "spans": [{"first": first, "last": last} for first, last in spans]})
+                    at = [m.span() for m in _WORD.finditer(content.decode())] if spans else []
+                    rows.append({"n_words": len(words), "longest": longest, "items": sorted(items), "spans": [
+                        {"first": first, "last": last, "start": at[first][0], "end": at[last][1]} for first, last in spans]})
                 yield pa.array(rows, before.type)
 
         found = found.withColumn("leaks", match(F.col(f"`{text}`"), F.col("leaks")))
@@ -196,19 +197,13 @@ def cut_leaks(found: DataFrame, text: str = "text", max_share: float = 0.5) -> D
     cut, with the characters between their words. Clean documents stay as they are.
     """
 
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = []
-        for content, marked in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-            if marked:
-                words = [m.span() for m in _WORD.finditer(content)]
-                edges = [0, *(edge for s in marked for edge in (words[s["first"]][0], words[s["last"]][1])), len(content)]
-                content = "".join(content[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-            out.append(content)
-        return pa.array(out, pa.string())
-
+    spans = F.col("leaks.spans")
+    end = lambda i: F.coalesce(F.get(spans, i - 1)["end"], F.lit(0)).cast("int")
+    between = F.transform(spans, lambda s, i: F.substring(F.col(f"`{text}`"), end(i) + 1, s["start"].cast("int") - end(i)))
+    rest = F.substring(F.col(f"`{text}`"), end(F.size(spans)) + 1, F.length(F.col(f"`{text}`")))
+    cut = F.when(F.size(spans) > 0, F.concat(F.array_join(between, ""), rest)).otherwise(F.col(f"`{text}`"))
     few = leaked_words() <= max_share * F.col("leaks.n_words")
-    return found.filter(few).withColumn(text, cut(F.col(f"`{text}`"), F.col("leaks.spans"))).drop("leaks")
+    return found.filter(few).withColumn(text, cut).drop("leaks")
 
 
 def benchmark_leaks_report(spark: SparkSession, tables_dir: str) -> DataFrame:

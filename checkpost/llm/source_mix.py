@@ -1,65 +1,113 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
 Each source's documents are shuffled by a hash and form one stream of words, read again from the
-start when its target exceeds it. Streams are cut into blocks of equal length. The points of the
-golden-ratio sequence, mapped through the cumulative targets, say which source comes next; the n-th
-slot of a source takes its n-th block. Any stretch of the mix is thus close to the target weights.
+start when its target exceeds it. Streams are cut into blocks of equal length. The points of the van
+der Corput sequence, mapped through the cumulative numbers of blocks, say which source comes next;
+the n-th slot of a source takes its n-th block. Any stretch of the mix is thus close to the target
+weights. A block's slot is computed from the block's number alone, so no list of slots exists anywhere.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from checkpost.llm.quality_rules import BLANKS
+from checkpost.operators.joins import join_lookup
+from checkpost.session import new_table_path
 from checkpost.sources import scan_table
 
-# Blocks have at least this many words, and more in a large corpus, so that the schedule never has
-# more than about MAX_SLOTS slots.
 BLOCK_WORDS = 1000
-MAX_SLOTS = 1 << 20
 
-BUCKET_ROWS = 20_000
+# Documents of a source are put in order in buckets of about this many.
+BUCKET_ROWS = 500
+
+# Sources are numbered in so many ranges of names.
+NAME_RANGES = 64
+
+POINT_BITS = 48
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def source_targets(sizes: list[int], weights: list[float], total: float, max_repeats: float = 2.0) -> list[float]:
-    """Words to take per source: ``total`` by weight, at most ``max_repeats`` times a source's size.
+def points_below(n: int, limit: int) -> int:
+    """How many of the first ``n`` van der Corput points lie below ``limit`` / 2**POINT_BITS.
+
+    Each binary digit of the limit adds an interval, whose points recur at one remainder of their number.
+    """
+    below = remainder = 0
+    for digit in range(1, POINT_BITS + 1):
+        if limit >> (POINT_BITS - digit) & 1:
+            below += (n - remainder + (1 << digit) - 1) >> digit
+            remainder |= 1 << (digit - 1)
+    return below + (n - remainder if limit >> POINT_BITS else 0)
+
+
+@lru_cache(maxsize=4096)
+def slot_of(block: int, before: int, own: int, total: int) -> int:
+    """Slot of a source's ``block``, counted from 0.
 
-    What a full source can't take goes to the others by their weights, until none is above its limit.
+    The source has ``own`` of ``total`` blocks, and the sources ahead of it have ``before``. No two
+    blocks share a slot; the last few slots may be spread a little beyond ``total``.
+    """
+    low, high = (before << POINT_BITS) // total, ((before + own) << POINT_BITS) // total
+    first, last = 0, max(1, (block + 1) * total // own)
+    while points_below(last, high) - points_below(last, low) <= block:
+        first, last = last, 2 * last
+    while last - first > 1:
+        middle = (first + last) // 2
+        if points_below(middle, high) - points_below(middle, low) <= block:
+            first = middle
+        else:
+            last = middle
+    return last - 1
+
+
+def _sum_before(rows: DataFrame, order: str, value: str) -> Column:
+    """Sum of ``value`` over all rows ahead of a row; ``rows`` are dealt to columns ``range`` in this order."""
+    sums = {row["range"]: row["sum"] for row in rows.groupBy("range").agg(F.sum(value).alias("sum")).collect()}  # NAME_RANGES rows
+    ahead = F.array(*[F.lit(sum(n for other, n in sums.items() if other < i)).cast("long") for i in range(NAME_RANGES)])
+    own = F.sum(value).over(W.partitionBy("range").orderBy(order).rowsBetween(W.unboundedPreceding, 0)) - F.col(value)
+    return F.get(ahead, F.col("range")) + own
+
+
+def source_targets(sizes: DataFrame, weight: Callable[[Column], Column], share: float = 1.5, max_repeats: float = 2.0) -> DataFrame:
+    """Sources (``name``, ``size`` in words) with their ``place``, ``target``, ``taken`` words and ``blocks`` ``before``.
+
+    ``weight`` is the weight of a source by its place in the order of names, NULL last. The targets are
+    ``share`` times all words by weight, at most ``max_repeats`` times a source's size; what a full
+    source can't take goes to the others by their weights, until none is above its limit.
     """
-    targets, left, rest = [0.0] * len(sizes), total, sum(weights)
-    for i in sorted(range(len(sizes)), key=lambda i: sizes[i] / weights[i]):
-        targets[i] = min(max_repeats * sizes[i], left * weights[i] / rest)
-        left, rest = left - targets[i], rest - weights[i]
-    return targets
-
-
-def schedule(blocks: list[int]) -> np.ndarray:
-    """Slot of each source's blocks, source after source, for the given numbers of blocks."""
-    total = sum(blocks)
-    points = np.arange(1, total + 1) * ((math.sqrt(5) - 1) / 2) % 1
-    source = np.searchsorted(np.cumsum(blocks) / max(total, 1), points, "right").clip(max=len(blocks) - 1)
-    by_source = np.argsort(source, kind="stable")
-    counts = np.bincount(source, minlength=len(blocks))
-    firsts = np.cumsum(counts) - counts
-    # a source's count may be off by a few: spare slots go to the blocks that have none yet
-    spare = np.concatenate([by_source[f + min(c, b) : f + c] for f, c, b in zip(firsts, counts, blocks)] or [[]])
-    spare = iter(np.sort(spare).astype(np.int64))
-    slots = [[*by_source[f : f + min(c, b)], *(next(spare) for _ in range(b - min(c, b)))] for f, c, b in zip(firsts, counts, blocks)]
-    return np.array([slot for own in slots for slot in own], np.int64)
+    spark = sizes.sparkSession
+    path, stored = new_table_path(spark, "source_sizes"), f"{', '.join(f'`{c}` {t}' for c, t in sizes.dtypes)}, last boolean, range int"
+    ordered = sizes.withColumn("last", F.col("name").isNull()).repartitionByRange(NAME_RANGES, "last", "name")
+    ordered.withColumn("range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.schema(stored).parquet(path).withColumns({"one": F.lit(1).cast("long"), "order": F.struct("last", "name")})
+    rows = rows.withColumn("place", _sum_before(rows, "order", "one")).withColumn("weight", weight(F.col("place")).cast("double"))
+    most = max_repeats * F.col("size")
+    words = rows.agg(F.sum("size")).first()[0] or 0
+    # Words per weight rise as full sources drop out, until no further source is full.
+    level, full = 0.0, -1
+    while True:
+        is_full = most <= level * F.col("weight")
+        found = rows.agg(F.count_if(is_full), F.sum(F.when(is_full, most).otherwise(0.0)), F.sum(F.when(~is_full, F.col("weight")).otherwise(0.0))).first()
+        if found[0] == full or not found[2]:
+            break
+        full, level = found[0], (share * words - found[1]) / found[2]
+    target = F.least(most, level * F.col("weight"))
+    rows = rows.withColumn("target", target).withColumn("taken", F.round("target").cast("long"))
+    rows = rows.withColumn("blocks", F.ceil(F.col("taken") / BLOCK_WORDS))
+    return rows.withColumn("before", _sum_before(rows, "order", "blocks")).drop("one", "order", "last", "range", "weight")
 
 
 def mix_sources(
     documents: DataFrame,
-    weight: Callable[[int], float],
+    weight: Callable[[Column], Column],
     share: float = 1.5,
     text: str = "text",
     source: str = "source",
@@ -71,55 +119,50 @@ def mix_sources(
     ``weight`` gives the weight of a source by its place in the order of names, NULL last; the mix has
     ``share`` times the words of all documents. ``mix`` holds size (words of the text; NULL has none),
     source_size, target (of the source) and parts: slot in the schedule, first word and number of words.
-    Texts without words have no parts. An input column named ``mix`` is replaced.
+    Texts without words have no parts. Repeated rows are documents of their own and follow each other
+    in the stream. An input column named ``mix`` is replaced.
     """
+    spark = documents.sparkSession
     documents = documents.drop("mix")
     columns = documents.columns
     words = F.size(F.array_remove(F.split(F.coalesce(F.col(f"`{text}`"), F.lit("")), BLANKS), "")).cast("long")
-    shut = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep or columns]).alias("d"), F.col(f"`{source}`").alias("s"), words.alias("size"),
-                            F.xxhash64(*[F.col(f"`{c}`") for c in columns if c != source]).alias("h"))
-    # one row per source: a mix names its sources, so they fit the driver
-    sources = shut.groupBy("s").agg(F.sum("size").alias("size"), F.count("*").alias("n")).orderBy(F.col("s").asc_nulls_last()).collect()
-    if not sources:
-        return documents.select(*[F.col(f"`{c}`") for c in keep or columns]).withColumn("mix", F.lit(None).cast(_MIX))
-    sizes = [row["size"] for row in sources]
-    targets = source_targets(sizes, [weight(i) for i in range(len(sizes))], share * sum(sizes), max_repeats)
-    block = max(BLOCK_WORDS, math.ceil(share * sum(sizes) / MAX_SLOTS))
-    taken = [round(target) for target in targets]
-    blocks = [-(-n // block) for n in taken]
-    model = documents.sparkSession.sparkContext.broadcast((sizes, taken, np.cumsum([0, *blocks]), schedule(blocks)))
+    name = F.col(f"`{source}`").cast("string")
+    key = F.coalesce(F.concat(F.lit("="), "name"), F.lit(""))  # NULL is a source too
+    shut = documents.select(F.struct(*[F.col(f"`{c}`") for c in keep or columns]).alias("d"), name.alias("name"), words.alias("size"),
+                            F.xxhash64(*[F.col(f"`{c}`") for c in columns]).alias("h"))
+    path = new_table_path(spark, "source_targets")
+    targets = source_targets(shut.groupBy("name").agg(F.sum("size").alias("size"), F.count("*").alias("rows")), weight, share, max_repeats)
+    targets.select(key.alias("key"), F.struct("place", "size", "rows", "target", "taken", "blocks", "before").alias("source")).write.parquet(path)
+    targets = spark.read.schema("key string, source struct<place:long,size:long,rows:long,target:double,taken:long,blocks:long,before:long>").parquet(path)
+    total = targets.agg(F.sum("source.blocks")).first()[0] or 1
 
     # Place of each document in its source's stream: sums of whole buckets, then within a bucket.
-    buckets = max(1, sum(row["n"] for row in sources) // BUCKET_ROWS)
-    rows = [(row["s"], i, sizes[i], float(targets[i])) for i, row in enumerate(sources)]
-    named = documents.sparkSession.createDataFrame(rows, f"s {dict(shut.dtypes)['s']}, source_no int, source_size long, target double")
-    placed = shut.join(F.broadcast(named), shut["s"].eqNullSafe(named["s"])).drop("s").withColumn("bucket", F.pmod("h", F.lit(buckets)))
-    sums = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("all"))
-    before = F.sum("all").over(W.partitionBy("source_no").orderBy("bucket")) - F.col("all")
-    sums = sums.select("source_no", "bucket", before.alias("before"))
-    within = F.sum("size").over(W.partitionBy("source_no", "bucket").orderBy("h").rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
-    placed = placed.withColumn("within", within).join(sums, ["source_no", "bucket"])
+    placed = join_lookup(shut.select("d", key.alias("key"), "size", "h"), targets, "key").drop("key")
+    placed = placed.withColumns({"place": F.col("source.place"), "bucket": F.pmod("h", F.floor(F.col("source.rows") / BUCKET_ROWS) + 1)})
+    sums = placed.groupBy("place", "bucket").agg(F.sum("size").alias("all"))
+    ahead = F.sum("all").over(W.partitionBy("place").orderBy("bucket")) - F.col("all")
+    sums = sums.select("place", "bucket", ahead.alias("ahead"))
+    within = F.sum("size").over(W.partitionBy("place", "bucket").orderBy("h").rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
+    placed = placed.withColumn("within", within).join(sums, ["place", "bucket"])
+
+    block = BLOCK_WORDS
 
     @F.arrow_udf("array<struct<slot:long,first:long,n:long>>")
-    def parts(source_no: pa.Array, start: pa.Array, size: pa.Array) -> pa.Array:
-        sizes, taken, firsts, slots = model.value
+    def parts(source: pa.Array, start: pa.Array, size: pa.Array) -> pa.Array:
         out = []
-        for s, begin, n in zip(source_no.to_pylist(), start.to_pylist(), size.to_pylist(), strict=True):
+        for s, begin, n in zip(source.to_pylist(), start.to_pylist(), size.to_pylist(), strict=True):
             found = []
-            for once in range(begin, taken[s], max(sizes[s], 1)) if n else ():
-                at, end = once, min(once + n, taken[s])
+            for once in range(begin, s["taken"], max(s["size"], 1)) if n else ():
+                at, end = once, min(once + n, s["taken"])
                 while at < end:
                     upto = min(end, (at // block + 1) * block)
-                    found.append({"slot": int(slots[firsts[s] + at // block]), "first": at - once, "n": upto - at})
+                    found.append({"slot": slot_of(at // block, s["before"], s["blocks"], total), "first": at - once, "n": upto - at})
                     at = upto
             out.append(found)
         return pa.array(out, pa.list_(pa.struct([("slot", pa.int64()), ("first", pa.int64()), ("n", pa.int64())])))
 
-    mix = F.struct("size", "source_size", "target", parts("source_no", F.col("before") + F.col("within"), "size").alias("parts"))
-    return placed.select("d.*", mix.alias("mix"))
-
-
-_MIX = "struct<size:long,source_size:long,target:double,parts:array<struct<slot:long,first:long,n:long>>>"
+    found = parts("source", F.col("ahead") + F.col("within"), "size")
+    return placed.select("d.*", F.struct("size", F.col("source.size").alias("source_size"), "source.target", found.alias("parts")).alias("mix"))
 
 
 def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
@@ -128,7 +171,8 @@ def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
     @F.arrow_udf("string")
     def part(texts: pa.Array, first: pa.Array, n: pa.Array, size: pa.Array) -> pa.Array:
         out = []
-        for content, start, count, all_words in zip(*(x.to_pylist() for x in (texts, first, n, size)), strict=True):
+        for content, start, count, all_words in zip(texts, *(x.to_pylist() for x in (first, n, size)), strict=True):
+            content = content.as_py()  # one by one: repeated texts would fill the memory
             if count < all_words:
                 words = [m.span() for m in _WORD.finditer(content)]
                 content = content[words[start][0] : words[start + count - 1][1]]
@@ -141,9 +185,9 @@ def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
         *[F.col(f"`{c}`") for c in columns], F.col("_part.slot").alias("slot"))
 
 
-def three_one_two(place: int) -> float:
+def three_one_two(place: Column) -> Column:
     """Weights 3, 1 and 2 in turn."""
-    return (3.0, 1.0, 2.0)[place % 3]
+    return F.get(F.array(F.lit(3.0), F.lit(1.0), F.lit(2.0)), (place % 3).cast("int"))
 
 
 def source_mix_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from checkpost.llm import decontamination as leaks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -47,5 +49,8 @@ def test_cutting_leaves_clean_text_alone(spark):
         "doc_id long, text string")
     found = leaks.find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
     assert {r.doc_id: r.text for r in leaks.cut_leaks(found).collect()} == {1: clean, 2: clean * 3 + ". The end.", 4: None, 5: ""}
+    passages = "é, " + item + "; 漢 between " + item.upper() + " " + "and the rest of it " * 9
+    found = leaks.find_leaks(docs.limit(1).withColumn("text", F.lit(passages)), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert leaks.cut_leaks(found).first().text == "é, ; 漢 between  " + "and the rest of it " * 9
     none = leaks.find_leaks(docs, spark.createDataFrame([], "item_id long, text string"))
     assert leaks.cut_leaks(none).count() == 5
