@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from checkpost.llm.text import release_memory
 from checkpost.sources import scan_table
 
 WINDOW = 10
@@ -180,6 +181,7 @@ def find_leaks(
                     rows.append({"n_words": len(words), "longest": longest, "items": sorted(items), "spans": [
                         {"first": first, "last": last, "start": at[first][0], "end": at[last][1]} for first, last in spans]})
                 yield pa.array(rows, before.type)
+            release_memory()
 
         found = found.withColumn("leaks", match(F.col(f"`{text}`"), F.col("leaks")))
     return found

@@ -51,7 +51,12 @@ TEMPLATES = [
     ("MPL-*", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
               "with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-*", "Eclipse Public License - v 2.0"),
+    ("EPL-*", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+    ("BSL-*", "Distributed under the Boost Software License, Version 1.0."),
+    ("CC0-*", "Creative Commons Zero v1.0 Universal"),
     ("proprietary", "All rights reserved."),
+    *[(f"{short}-*", f"Distributed under the terms of the GNU {short} v3") for short in ("GPL", "LGPL", "AGPL")],
     *[(f"{short}-*", text) for short, name, kind in _GNU for text in (
         f"This work is licensed under the {name}, version 3.", f"{name} Version 3",
         f"This {kind} is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free "
@@ -64,6 +69,9 @@ TELLING_APART = ["affero", "lesser", "nc", "nd", "noncommercial", "noderivatives
 _VERSION = (r"\b(?:version|v|licen[cs]e|[al]?gpl|mpl|apache|by|sa|nc|nd|attribution|sharealike|noncommercial|noderivatives)"
             r"[\s,:.(v-]*([0-9]+(?:\.[0-9]+)?)")
 THRESHOLD = 0.7
+
+# A tag names its licence outright.
+SPDX_TAG = r"SPDX-License-Identifier:\s*\(?"
 LICENSE_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 _WORD = "[a-z][a-z]+"
@@ -106,6 +114,13 @@ def _order(license: Column, score: Column) -> Column:
     return F.struct(F.when(license == "proprietary", 2).when(license.isin(bare), 1).otherwise(0).alias("last"), (-score).alias("order"), license.alias("license"))
 
 
+def _without_owner(line: Column) -> Column:
+    """A line without who holds its reserved rights, which does not matter."""
+    reserved = "all rights reserved"
+    owner = F.substring_index(line, reserved, 1)
+    return F.when(line.contains(reserved), F.concat(F.regexp_replace(owner, r"(?s)(?:copyright|\(c\)|©).*", ""), F.substr(line, F.length(owner) + 1))).otherwise(line)
+
+
 def find_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """Licence, score and path of every file with a notice; of several the best, then the first by name.
 
@@ -118,20 +133,24 @@ def find_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     # the conditions tell the BSD licences apart; the bare notice is that of the usual one
     clauses = F.when(text.rlike(r"advertising\s+materials"), "4").when(text.rlike(r"neither\s+the\s+names?"), "3").when(
         text.rlike(r"redistributions\s+in\s+binary\s+form"), "2").otherwise("3")
-    # who holds the rights does not matter
-    plain = F.regexp_replace(text, r"(?:copyright|\(c\)|©)[^\n]*?(?=all rights reserved)", "")
+    plain = F.array_join(F.transform(F.split(text, "\n"), _without_owner), "\n")
     passages = files.filter(text.rlike(telling)).select("path", clauses.alias("clauses"), plain.alias("text")).select(
         "path", "clauses", F.explode(F.array_union(F.split("text", "\n"), F.split("text", r"\n[^\p{L}\p{N}\n]*(?=\n)"))).alias("passage"))
     passages = passages.filter(F.col("passage").rlike(telling)).withColumn("key", F.xxhash64("passage"))
 
-    # Equal passages are counted together, which leaves their direction and so the cosine as it is.
-    words = passages.select("key", F.explode(F.regexp_extract_all("passage", F.lit(f"({_WORD})"), 1)).alias("word"))
+    # Most passages are prose with one telling word. A row per word is made only of those whose words
+    # of the templates can outweigh the others, and once for equal passages.
+    other = 1 + math.log(len(templates) + 1)  # words of no template are as rare as can be
+    counts = F.filter(F.split("passage", "[^a-z]+"), lambda word: (F.length(word) > 1) & ~word.isin(sorted(_COMMON)))
+    strangers = F.size(F.filter("words", lambda word: ~word.isin(sorted(idf))))
+    largest = (F.size("words") - strangers) * max(idf.values())
+    possible = strangers * other**2 <= (1 / threshold**2 - 1) * largest * largest
+    words = passages.select("key", counts.alias("words")).filter(possible).dropDuplicates(["key"]).select("key", F.explode("words").alias("word"))
     vocabulary = spark.createDataFrame(
         [(word, weight, [(i, v[word]) for i, v in enumerate(vectors) if word in v]) for word, weight in idf.items()],
         "word string, idf double, of array<struct<template:int,part:double>>")
-    counted = words.filter(~F.col("word").isin(sorted(_COMMON))).groupBy("key", "word").count().join(F.broadcast(vocabulary), "word", "left")
-    # words of no template are as rare as can be
-    counted = counted.select("key", "of", (F.col("count") * F.coalesce("idf", F.lit(1 + math.log(len(templates) + 1)))).alias("weight"))
+    counted = words.groupBy("key", "word").count().join(F.broadcast(vocabulary), "word", "left")
+    counted = counted.select("key", "of", (F.col("count") * F.coalesce("idf", F.lit(other))).alias("weight"))
     own = F.array(F.struct(F.lit(-1).alias("template"), F.col("weight").alias("part")))
     parts = counted.select("key", "weight", F.explode(F.when(F.col("of").isNull(), own).otherwise(F.concat(own, "of"))).alias("of"))
     sums = parts.groupBy("key", "of.template").agg(F.sum(F.col("weight") * F.col("of.part")).alias("sum"))
@@ -153,6 +172,8 @@ def find_notices(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     license = F.when(F.col("of.name") == "BSD", F.concat(F.lit("BSD-"), F.when(named != "", named).otherwise(F.col("clauses")), F.lit("-Clause")))
     license = license.otherwise(F.replace("of.name", F.lit("-*"), version))
     best = found.filter(has == F.col("of.apart")).select("path", license.alias("license"), F.round("score", 9).alias("score"))
+    tag = F.regexp_extract("text", rf"{SPDX_TAG}([A-Za-z0-9.+-]+)", 1)
+    best = best.union(files.select("path", tag.alias("license"), F.lit(1.0).alias("score")).filter("license != ''"))
     return best.groupBy("path").agg(F.min(_order(F.col("license"), F.col("score"))).alias("s")).select("path", "s.license", (-F.col("s.order")).alias("score"))
 
 

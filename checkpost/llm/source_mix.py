@@ -10,8 +10,9 @@ weights. A block's slot is computed from the block's number alone, so no list of
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from checkpost.llm.quality_rules import BLANKS
+from checkpost.llm.text import release_memory
 from checkpost.operators.joins import join_lookup
 from checkpost.session import new_table_path
 from checkpost.sources import scan_table
@@ -169,18 +171,24 @@ def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
     """The mix itself: a row per part with its ``slot`` and only its words as text; sort by slot to train."""
 
     @F.arrow_udf("string")
-    def part(texts: pa.Array, first: pa.Array, n: pa.Array, size: pa.Array) -> pa.Array:
-        out = []
-        for content, start, count, all_words in zip(texts, *(x.to_pylist() for x in (first, n, size)), strict=True):
-            content = content.as_py()  # one by one: repeated texts would fill the memory
-            if count < all_words:
-                words = [m.span() for m in _WORD.finditer(content)]
-                content = content[words[start][0] : words[start + count - 1][1]]
-            out.append(content)
-        return pa.array(out, pa.string())
+    def part(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, *numbers in batches:
+            out = []
+            for content, start, count, all_words in zip(texts, *(x.to_pylist() for x in numbers), strict=True):
+                content = content.as_py()  # one by one: repeated texts would fill the memory
+                if count < all_words:
+                    words = _WORD.finditer(content)
+                    begin = next(islice(words, start, None))
+                    end = next(islice(words, count - 2, None)) if count > 1 else begin
+                    content = content[begin.start() : end.end()]
+                out.append(content)
+            yield pa.array(out, pa.string())
+        release_memory()
 
     columns = [c for c in mixed.columns if c not in ("mix", "slot")]
-    rows = mixed.select(*[F.col(f"`{c}`") for c in columns], F.col("mix.size").alias("_size"), F.explode("mix.parts").alias("_part"))
+    rows = mixed.select(*[F.col(f"`{c}`") for c in columns], F.col("mix.size").alias("_size"), F.explode_outer("mix.parts").alias("_part"))
+    # explode() would also filter by the number of parts, and compute them twice for that
+    rows = rows.filter("_part is not null")
     return rows.withColumn(text, part(F.col(f"`{text}`"), "_part.first", "_part.n", "_size")).select(
         *[F.col(f"`{c}`") for c in columns], F.col("_part.slot").alias("slot"))
 

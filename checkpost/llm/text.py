@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
+import functools
 import itertools
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
@@ -9,6 +12,28 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    An idle worker otherwise keeps the memory of its largest batch from the stages that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError):  # only the GNU C library has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
+def returns_memory(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` on the batches of a task, followed by :func:`release_memory`."""
+
+    @functools.wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
 def utf8_rows(texts: pa.Array) -> Iterator[bytes]:
     """The texts as UTF-8; NULL as an empty one."""
     return (text or b"" for text in texts.cast(pa.binary()).to_pylist())

@@ -1,3 +1,10 @@
+import math
+import re
+import time
+from collections import Counter
+
+import pytest
+
 from checkpost.llm import license_scan
 
 
@@ -36,3 +43,36 @@ def test_common_licences_and_their_versions(spark):
     }
     found = license_scan.scan_licenses(spark.createDataFrame([(f"f{i}", text) for i, text in enumerate(texts)], "path string, text string"))
     assert {r.path: r.license for r in found.collect()} == {f"f{i}": name for i, name in enumerate(texts.values())}
+
+
+def test_tags_and_further_notices(spark):
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)": "GPL-2.0-or-later",
+        "Eclipse Public License - v 2.0": "EPL-2.0", "Distributed under the terms of the GNU GPL v3": "GPL-3.0", "Distributed under the terms of the GNU LGPL v2.1": "LGPL-2.1",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "Creative Commons Zero v1.0 Universal": "CC0-1.0",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame([(f"f{i}", text) for i, text in enumerate(texts)], "path string, text string"))
+    assert {r.path: r.license for r in found.collect()} == {f"f{i}": name for i, name in enumerate(texts.values())}
+
+
+def test_scores_equal_a_plain_cosine(spark):
+    templates = [("one", "alpha beta gamma delta"), ("two", "alpha omega"), ("three", "beta beta sigma tau rho")]
+    words = ["alpha", "beta", "gamma", "delta", "omega", "sigma", "tau", "rho", "stranger", "other"]
+    passages = [" ".join(words[(i * k + j) % 10] for j in range(1 + i % 6)) for i in range(40) for k in (1, 3, 7)]
+    seen = Counter(w for _, t in templates for w in set(t.split()))
+    idf = {w: 1 + math.log(3 / seen[w]) if w in seen else 1 + math.log(4) for w in words}
+
+    def cosine(a, b):
+        a, b = ({w: n * idf[w] for w, n in Counter(re.findall("[a-z]+", x)).items()} for x in (a, b))
+        return sum(v * b.get(w, 0) for w, v in a.items()) / math.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values()))
+
+    best = {str(i): max(cosine(p, t) for _, t in templates) for i, p in enumerate(passages)}
+    found = license_scan.find_notices(spark.createDataFrame([(str(i), p) for i, p in enumerate(passages)], "path string, text string"), templates)
+    assert {r.path: r.score for r in found.collect()} == pytest.approx({i: score for i, score in best.items() if score >= 0.7})
+
+
+def test_long_lines_with_many_marks_take_linear_time(spark):
+    line = "f(c);g(c);" * 100_000 + " license all rights reserved " + "h(c);" * 100_000
+    began = time.monotonic()
+    assert license_scan.find_notices(spark.createDataFrame([("a.js", line)], "path string, text string")).first().license == "proprietary"
+    assert time.monotonic() - began < 60
