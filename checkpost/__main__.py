@@ -1,11 +1,14 @@
 """Run one job from the command line.
 
-    python -m checkpost JOB TABLES_DIR [--output PATH] [--show N] [--master URL]
+    python -m checkpost JOB TABLES_DIR [--option NAME=VALUE]... [--output PATH] [--show N] [--master URL]
 
 TABLES_DIR holds traffic_stops.parquet, stop_log_csv.parquet and
 stop_submissions.parquet. With --output the result is written there as
 Parquet (the folder must not exist); otherwise the first rows are printed.
-Tables that jobs store go under spark.checkpoint.dir.
+Tables that jobs store go under spark.checkpoint.dir. Options are the job's own
+parameters: country for stops_in_country, plate for stops_of_vehicle, sql for
+run_ad_hoc_sql, output_path for streams, or ledger_path for import_stop_files, whose
+TABLES_DIR is the CSV file or folder to import.
 """
 
 from __future__ import annotations
@@ -39,12 +42,17 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> Da
     parser = argparse.ArgumentParser(prog="python -m checkpost", description=__doc__.split("\n")[1])
     parser.add_argument("job", choices=sorted(available_jobs()))
     parser.add_argument("tables_dir")
+    parser.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master URL, for example local[8]")
     args = parser.parse_args(argv)
     spark = spark or build_session(master=args.master)
-    result = available_jobs()[args.job](spark, args.tables_dir)
+    job, options = available_jobs()[args.job], dict(option.split("=", 1) for option in args.option)
+    unknown = set(options) - set(inspect.signature(job).parameters)
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
+    result = job(spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

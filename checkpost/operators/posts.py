@@ -119,3 +119,47 @@ SELECT stop_id, flag_id, post_id, officer_id, stopped_at, s.vehicle_key, reason
 FROM s JOIN f ON s.vehicle_key = f.vehicle_key AND s.vehicle_key NOT IN ('', 'TMP00XX0000', 'UNKNOWN')
   AND flagged_on <= CAST(stopped_at AS DATE) AND (cleared_on IS NULL OR cleared_on > CAST(stopped_at AS DATE))
 """
+
+# Reasons to look at a submitted vehicle.
+ALERT_FLAGGED = "flagged"
+ALERT_RECENT_DRUG_STOP = "recent_drug_stop"
+ALERT_RECENT_ARREST = "recent_arrest"
+ALERT_FREQUENT_STOPS = "frequent_stops"
+ALERT_DRUG_STOP_NOW = "drug_related_submission"
+
+
+def suspect_vehicle_alerts(
+    submissions: DataFrame,
+    stops: DataFrame,
+    flags: DataFrame,
+    recent_days: int = 365,
+    frequent_stops: int = 3,
+    ignored_plates: Sequence[str] = PLACEHOLDER_PLATES,
+) -> DataFrame:
+    """Submissions whose vehicle needs a closer look, with the reasons.
+
+    A vehicle is suspect when a flag on it is in force on the day of the stop, or when ``stops`` of the
+    ``recent_days`` up to that day include a drug-related stop, an arrest, or at least
+    ``frequent_stops`` stops of any kind; older ones do not count. So is a submission that is itself
+    marked drug-related. Placeholder plates and missing ones have no history and no flags. A row per
+    submission, however often it was delivered.
+    """
+    requests = submissions.dropDuplicates(["request_id"]).select(
+        "request_id", "logged_at", "country_name", "stop_date", "vehicle_number", F.coalesce(F.col("drugs_related_stop") == "1", F.lit(False)).alias("drugs_now"))
+    known = identified_stops(requests, ignored_plates).select("request_id", "vehicle_key", F.col("stop_date").alias("day"))
+    daily = identified_stops(stops, ignored_plates).groupBy("vehicle_key", "stop_date").agg(
+        F.count("*").alias("stops"), F.count_if("is_arrested").alias("arrests"), F.count_if("drugs_related_stop").alias("drug_stops"))
+    recent = known.join(daily, "vehicle_key").filter(F.col("stop_date").between(F.date_sub("day", recent_days), F.col("day")))
+    counts = ["stops", "arrests", "drug_stops"]
+    recent = recent.groupBy("request_id").agg(*[F.sum(c).alias(f"recent_{c}") for c in counts])
+    flagged = identified_stops(flags, ignored_plates).select("vehicle_key", "flagged_on", "cleared_on")
+    flagged = known.join(flagged, "vehicle_key").filter(in_force(F.col("day"))).groupBy("request_id").agg(F.count("*").alias("flags"))
+    joined = requests.join(recent, "request_id", "left").join(flagged, "request_id", "left")
+    count = lambda name: F.coalesce(name, F.lit(0))
+    reasons = F.array_compact(F.array(
+        F.when(count("flags") > 0, F.lit(ALERT_FLAGGED)), F.when(count("recent_drug_stops") > 0, F.lit(ALERT_RECENT_DRUG_STOP)),
+        F.when(count("recent_arrests") > 0, F.lit(ALERT_RECENT_ARREST)), F.when(count("recent_stops") >= frequent_stops, F.lit(ALERT_FREQUENT_STOPS)),
+        F.when(F.col("drugs_now"), F.lit(ALERT_DRUG_STOP_NOW))))
+    return joined.withColumn("reasons", reasons).filter(F.size("reasons") > 0).select(
+        "request_id", "logged_at", "country_name", vehicle_key("vehicle_number").alias("vehicle_key"),
+        *[count(f"recent_{c}").alias(f"recent_{c}") for c in counts], F.array_join("reasons", ",").alias("reasons"))

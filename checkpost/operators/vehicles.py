@@ -178,46 +178,3 @@ SELECT req.request_id, req.vehicle_key, coalesce(n, 0) AS ledger_stops, coalesce
        coalesce(s, 0) AS ledger_searches, coalesce(d, 0) AS ledger_drug_stops, last_stop_date
 FROM req LEFT JOIN hist ON req.vehicle_key = hist.vehicle_key
 """
-
-# Reasons a submitted vehicle is flagged.
-ALERT_PRIOR_DRUG_STOP = "prior_drug_stop"
-ALERT_PRIOR_ARREST = "prior_arrest"
-ALERT_FREQUENT_STOPS = "frequent_stops"
-ALERT_DRUG_STOP_NOW = "drug_related_submission"
-
-
-def suspect_vehicle_alerts(
-    submissions: DataFrame, history: DataFrame, frequent_stops: int = 3
-) -> DataFrame:
-    """Submissions whose vehicle is suspect, with the reasons.
-
-    A vehicle is flagged when its ledger history has a drug-related stop, an
-    arrest, or at least ``frequent_stops`` stops, or when the submission itself
-    is marked drug-related. Submissions with no plate key cannot be matched and
-    are flagged only for their own drug mark. One row per flagged submission.
-    """
-    enriched = _requests_with_history(
-        submissions, history, ("logged_at", "country_name", "drugs_related_stop")
-    ).withColumn("_drug_now", F.col("drugs_related_stop") == "1")
-    reasons = F.array_compact(
-        F.array(
-            F.when(F.col("ledger_drug_stops") > 0, F.lit(ALERT_PRIOR_DRUG_STOP)),
-            F.when(F.col("ledger_arrests") > 0, F.lit(ALERT_PRIOR_ARREST)),
-            F.when(F.col("ledger_stops") >= frequent_stops, F.lit(ALERT_FREQUENT_STOPS)),
-            F.when(F.coalesce(F.col("_drug_now"), F.lit(False)), F.lit(ALERT_DRUG_STOP_NOW)),
-        )
-    )
-    return (
-        enriched.withColumn("reasons", reasons)
-        .filter(F.size("reasons") > 0)
-        .select(
-            "request_id",
-            "logged_at",
-            "country_name",
-            "vehicle_key",
-            "ledger_stops",
-            "ledger_arrests",
-            "ledger_drug_stops",
-            F.array_join("reasons", ",").alias("reasons"),
-        )
-    )

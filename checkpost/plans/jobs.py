@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkpost.operators import (
+    activity,
     assessment,
     breakdowns,
     cleaning,
+    history,
     learning,
     ledger,
     lookups,
     metrics,
     patterns,
+    plates,
     posts,
     prediction,
     quality,
@@ -29,7 +32,8 @@ from checkpost.operators import (
     vehicles,
 )
 from checkpost.session import new_table_path
-from checkpost.sources import POST_STOPS_TABLE, read_ledger, read_stop_log, read_submissions, scan_table
+from checkpost.sources import FLAGS_TABLE, POST_STOPS_TABLE, read_ledger, read_stop_log, read_submissions, scan_table
+from checkpost.sources.imports import import_stop_files as import_files
 
 DEFAULT_COUNTRY = "Norvania"
 DEFAULT_PLATE = "RC 43 QF 2109"
@@ -295,8 +299,8 @@ def enrich_submissions_with_history(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def suspect_vehicle_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = _stored_history(spark, tables_dir)
-    return vehicles.suspect_vehicle_alerts(read_submissions(spark, tables_dir), history)
+    flags = scan_table(spark, tables_dir, FLAGS_TABLE)
+    return posts.suspect_vehicle_alerts(read_submissions(spark, tables_dir), _stops(spark, tables_dir), flags)
 
 
 # ---------------------------------------------------------------- prediction
@@ -383,3 +387,28 @@ def backtest_predictions(spark: SparkSession, tables_dir: str, split_date: str =
     cohorts = _stored(prediction.cohort_modes(history), "past_cohort_modes")
     genders = _stored(prediction.gender_modes(history), "past_gender_modes")
     return prediction.score_past_stops(stops.filter(F.col("stop_date") >= split), cohorts, genders)
+
+
+def predict_stops_as_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.predict_stops_as_of_day(_stops(spark, tables_dir))
+
+
+def mistyped_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.mistyped_plates(_stops(spark, tables_dir))
+
+
+def officer_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.officer_shifts(scan_table(spark, tables_dir, POST_STOPS_TABLE))
+
+
+def sudden_rises_at_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.sudden_rises_at_posts(scan_table(spark, tables_dir, POST_STOPS_TABLE))
+
+
+def time_between_stops(spark: SparkSession, tables_dir: str, first_month: str = "2012-01", last_month: str = "2012-12") -> DataFrame:
+    return activity.time_between_stops_in(scan_table(spark, tables_dir, POST_STOPS_TABLE), first_month, last_month)
+
+
+def import_stop_files(spark: SparkSession, path: str, ledger_path: str) -> DataFrame:
+    """Import exported CSV files at ``path`` into the ledger at ``ledger_path``, each file once."""
+    return import_files(spark, path, ledger_path)

@@ -49,11 +49,12 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     Columns are named from the header, so later steps bind them by name whatever
     their order in the file. No type inference: a time of day must stay text;
     blanks around values are kept, since cleaning decides what they mean.
-    The reader keeps files splittable (no multi-line records).
+    Quoted values may hold line breaks, so one task reads a whole file.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -296,7 +296,20 @@ SELECT (SELECT count(DISTINCT request_id) FROM stop_submissions) AS submissions,
         FROM stop_submissions) AS vehicles
 """
 
+# ---------------------------------------------------------------- flagged vehicles
+
+
+def start_flagged_vehicle_alerts(
+    post_stops: DataFrame, flags: DataFrame, output_path: str, checkpoint_path: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append an alert for each streamed stop of a flagged vehicle; a restart goes on where the last run ended."""
+    alerts = posts.flagged_vehicle_alerts(post_stops, flags)
+    return _start(alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).option("path", output_path), available_now)
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
+#
+# A job given an ``output_path`` that an earlier run used goes on from that run's checkpoint beside it.
 
 
 def _table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,47 +321,47 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def stream_new_stop_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_new_stop_logs_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Stream the folder's submissions into a new submission ledger; return the ledger."""
-    ledger = new_table_path(spark, "submission_ledger")
+    ledger = output_path or new_table_path(spark, "submission_ledger")
     _run(start_submission_ledger(_table_stream(spark, tables_dir), ledger, ledger + "_checkpoint"))
     return read_submission_ledger(spark, ledger)
 
 
-def stream_predict_submissions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_predict_submissions_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Stream the folder's submissions through scoring against stored lookups; return predictions."""
     from checkpost.plans import jobs
 
     cohorts = jobs.cohort_modes(spark, tables_dir)
     genders = jobs.gender_modes(spark, tables_dir)
-    out = new_table_path(spark, "streamed_predictions")
+    out = output_path or new_table_path(spark, "streamed_predictions")
     _run(start_prediction_stream(_table_stream(spark, tables_dir), cohorts, genders, out, out + "_checkpoint"))
     return spark.read.parquet(out)
 
 
-def stream_late_logs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_table_path(spark, "late_logs")
+def stream_late_logs_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    out = output_path or new_table_path(spark, "late_logs")
     _run(start_late_log_stream(_table_stream(spark, tables_dir), out, out + "_checkpoint"))
     return spark.read.parquet(out)
 
 
-def stream_submission_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_table_path(spark, "submission_counts")
+def stream_submission_counts_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    out = output_path or new_table_path(spark, "submission_counts")
     _run(start_submission_counts(_table_stream(spark, tables_dir), out, out + "_checkpoint"))
     return read_submission_counts(spark, out)
 
 
-def stream_live_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = new_table_path(spark, "live_metrics")
+def stream_live_metrics_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    out = output_path or new_table_path(spark, "live_metrics")
     _run(start_live_metrics(_table_stream(spark, tables_dir), out, out + "_checkpoint"))
     return read_latest_epoch(spark, out)
 
 
-def stream_flagged_vehicle_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_flagged_vehicle_alerts_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Stream the folder's check-post stops past the flagged vehicles; return the alerts."""
-    out = new_table_path(spark, "flagged_vehicle_alerts")
+    out = output_path or new_table_path(spark, "flagged_vehicle_alerts")
     schema = scan_table(spark, tables_dir, POST_STOPS_TABLE).schema
     stops = spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{POST_STOPS_TABLE}.parque[t]")
-    alerts = posts.flagged_vehicle_alerts(stops, scan_table(spark, tables_dir, FLAGS_TABLE))
-    _run(_start(alerts.writeStream.format("parquet").option("checkpointLocation", out + "_checkpoint").option("path", out), True))
-    return spark.read.parquet(out)
+    flags = scan_table(spark, tables_dir, FLAGS_TABLE)
+    _run(start_flagged_vehicle_alerts(stops, flags, out, out + "_checkpoint"))
+    return spark.read.schema(posts.flagged_vehicle_alerts(stops, flags).schema).parquet(out)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import pytest
 
 from checkpost.operators import (
+    activity,
     assessment,
     breakdowns,
     cleaning,
@@ -100,6 +101,8 @@ CASES = {
     "vehicles_travelling_together": (jobs.vehicles_travelling_together, posts.VEHICLES_TRAVELLING_TOGETHER_SQL),
     "crime_patterns": (jobs.crime_patterns, patterns.CRIME_PATTERNS_SQL),
     "backtest_predictions": (jobs.backtest_predictions, prediction.BACKTEST_SQL),
+    "officer_shifts": (jobs.officer_shifts, activity.OFFICER_SHIFTS_SQL),
+    "sudden_rises_at_posts": (jobs.sudden_rises_at_posts, activity.SUDDEN_RISES_SQL),
     "add_submissions_to_ledger": (jobs.add_submissions_to_ledger, ledger.CENTRAL_LEDGER_SQL),
 }
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
 import pandas as pd
 from pyspark.sql import functions as F
 
-from checkpost.operators import assessment, ledger, lookups, vehicles
+from checkpost.operators import assessment, ledger, lookups, posts, vehicles
 from checkpost.sources import read_ledger, read_submissions
 
 
@@ -48,43 +50,32 @@ def test_ad_hoc_sql_sees_the_ledger(spark, odd):
     assert got == stops.filter(F.col("is_arrested")).count()
 
 
-def test_alerts_match_a_brute_force_check(spark, odd):
-    stops, subs = read_ledger(spark, odd), read_submissions(spark, odd)
-    alerts = vehicles.suspect_vehicle_alerts(subs, vehicles.vehicle_stop_history(stops)).toPandas()
-
-    ledger_rows = stops.select("vehicle_number", "is_arrested", "drugs_related_stop").toPandas()
-    ledger_rows["key"] = ledger_rows["vehicle_number"].map(
-        lambda p: None if p is None or "".join(p.split()) == "" else "".join(p.split()).upper()
-    )
-    history = ledger_rows.dropna(subset=["key"]).groupby("key").agg(
-        stops=("key", "size"),
-        arrests=("is_arrested", lambda s: int(s.eq(True).sum())),
-        drugs=("drugs_related_stop", lambda s: int(s.eq(True).sum())),
-    )
-    expected = {}
-    for row in subs.dropDuplicates(["request_id"]).toPandas().itertuples():
-        plate = row.vehicle_number
-        key = None if plate is None or "".join(plate.split()) == "" else "".join(plate.split()).upper()
-        h = history.loc[key] if key is not None and key in history.index else None
-        reasons = []
-        if h is not None and h.drugs > 0:
-            reasons.append(vehicles.ALERT_PRIOR_DRUG_STOP)
-        if h is not None and h.arrests > 0:
-            reasons.append(vehicles.ALERT_PRIOR_ARREST)
-        if h is not None and h.stops >= 3:
-            reasons.append(vehicles.ALERT_FREQUENT_STOPS)
-        if row.drugs_related_stop == "1":
-            reasons.append(vehicles.ALERT_DRUG_STOP_NOW)
-        if reasons:
-            expected[row.request_id] = ",".join(reasons)
-    assert dict(zip(alerts["request_id"], alerts["reasons"])) == expected
+def test_each_reason_to_suspect_a_vehicle(spark):
+    day = lambda text: datetime.date.fromisoformat(text)
+    now = day("2013-02-01")
+    # Invented plates, each named for what is known of it.
+    submitted = ["ordinary 1", "FLAGGED1", "cleared 1", "later 1", "drugs1", "old drugs", "arrested", "often 1", "TMP 00 XX 0000", "unknown", None, " "]
+    submissions = [(i, None, "Norvania", now, plate, "0") for i, plate in enumerate(submitted)] * 2 + [(99, None, None, None, None, "1")]
+    stop = lambda plate, when, arrested=False, drugs=None: (plate, day(when), arrested, drugs)
+    stops = [stop("Ordinary1", "2012-12-01"), stop("ordinary 1", "2012-12-02"), stop("DRUGS 1", "2012-02-02", drugs=True), stop("old drugs", "2012-02-01", drugs=True),
+             stop("arrested", "2013-02-01", True), stop("arrested", "2013-02-02", drugs=True), *[stop("often1", f"2012-06-0{i}") for i in (1, 2, 3)],
+             *[stop("TMP 00 XX 0000", "2013-01-01", True, True)] * 5, stop(None, "2013-01-01", True, True)]
+    flags = [("flagged 1", day("2013-02-01"), None), ("flagged1", day("2012-01-01"), None), ("cleared 1", day("2013-01-01"), now), ("later 1", day("2013-02-02"), None),
+             ("unknown", day("2012-01-01"), None)]
+    found = posts.suspect_vehicle_alerts(
+        spark.createDataFrame(submissions, "request_id long, logged_at timestamp, country_name string, stop_date date, vehicle_number string, drugs_related_stop string"),
+        spark.createDataFrame(stops, "vehicle_number string, stop_date date, is_arrested boolean, drugs_related_stop boolean"),
+        spark.createDataFrame(flags, "vehicle_number string, flagged_on date, cleared_on date")).collect()
+    assert len(found) == 5
+    assert {submitted[r.request_id] if r.request_id < 99 else "now": r.reasons for r in found} == {
+        "FLAGGED1": "flagged", "drugs1": "recent_drug_stop", "arrested": "recent_arrest", "often 1": "frequent_stops", "now": "drug_related_submission"}
 
 
 def test_check_post_figures_add_up(spark, odd):
     stops = read_ledger(spark, odd)
-    posts = assessment.check_post_performance(stops).toPandas()
-    assert posts["total_stops"].sum() == stops.count()
-    assert posts["quick_stop_percent"].between(0, 100).all()
-    with_days = posts[posts["active_days"] > 0]
+    figures = assessment.check_post_performance(stops).toPandas()
+    assert figures["total_stops"].sum() == stops.count()
+    assert figures["quick_stop_percent"].between(0, 100).all()
+    with_days = figures[figures["active_days"] > 0]
     assert ((with_days["stops_per_day"] - with_days["total_stops"] / with_days["active_days"]).abs() <= 0.005).all()
-    assert pd.Series(posts["country_name"]).is_unique
+    assert pd.Series(figures["country_name"]).is_unique

@@ -8,6 +8,8 @@ must equal the batch result over all distinct submissions.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import functions as F
 
 from checkpost.operators import prediction
@@ -135,3 +137,17 @@ def test_half_written_totals_are_not_read(spark, tmp_path):
 
 def test_empty_first_delivery(spark, sf001, tmp_path):
     assert merge_submissions(read_submissions(spark, sf001).limit(0), str(tmp_path / "ledger")).count() == 0
+
+
+def test_flag_alerts_go_on_after_a_restart(spark, tmp_path):
+    """Two waves of files through one checkpoint: nothing is lost and nothing doubled."""
+    source, out = str(tmp_path / "stops"), str(tmp_path / "alerts")
+    schema = "stop_id long, post_id long, officer_id long, stopped_at timestamp, vehicle_number string"
+    flags = spark.createDataFrame([(1, "AB 1", datetime.date(2012, 1, 1), None, "theft")], "flag_id long, vehicle_number string, flagged_on date, cleared_on date, reason string")
+    when = datetime.datetime(2012, 5, 1, tzinfo=datetime.timezone.utc)
+    for wave in (1, 2):
+        spark.createDataFrame([(wave, 1, 1, when, "ab1"), (-wave, 1, 1, when, "CD 2")], schema).write.mode("append").parquet(source)
+        for _ in range(2):
+            stream = spark.readStream.schema(schema).parquet(source)
+            streams.start_flagged_vehicle_alerts(stream, flags, out, out + "_checkpoint").awaitTermination()
+        assert sorted(r.stop_id for r in spark.read.parquet(out).collect()) == list(range(1, wave + 1))
