@@ -133,7 +133,7 @@ def suspect_vehicle_alerts(
     stops: DataFrame,
     flags: DataFrame,
     recent_days: int = 365,
-    frequent_stops: int = 3,
+    frequent_stops: int = 6,
     ignored_plates: Sequence[str] = PLACEHOLDER_PLATES,
 ) -> DataFrame:
     """Submissions whose vehicle needs a closer look, with the reasons.

@@ -65,7 +65,7 @@ def test_each_reason_to_suspect_a_vehicle(spark):
     found = posts.suspect_vehicle_alerts(
         spark.createDataFrame(submissions, "request_id long, logged_at timestamp, country_name string, stop_date date, vehicle_number string, drugs_related_stop string"),
         spark.createDataFrame(stops, "vehicle_number string, stop_date date, is_arrested boolean, drugs_related_stop boolean"),
-        spark.createDataFrame(flags, "vehicle_number string, flagged_on date, cleared_on date")).collect()
+        spark.createDataFrame(flags, "vehicle_number string, flagged_on date, cleared_on date"), frequent_stops=3).collect()
     assert len(found) == 5
     assert {submitted[r.request_id] if r.request_id < 99 else "now": r.reasons for r in found} == {
         "FLAGGED1": "flagged", "drugs1": "recent_drug_stop", "arrested": "recent_arrest", "often 1": "frequent_stops", "now": "drug_related_submission"}
