@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from checkpost.sources import scan_table
 
 KINDS = ["email", "ip", "card", "phone"]
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)")
-_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+# Email and IP patterns take a whole run of characters at once, with or without what must follow it, so
+# that a word of any length is read once; a match is one in which group 1 took part.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+_IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
+_CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGITS = re.compile(r"[^0-9]+")
-_TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
+_TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 
 SLOTS = 1 << 14
 ROUNDS = 8
@@ -46,9 +48,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of all pattern matches, sorted; positions count code points."""
     spans = []
     if "@" in text:
-        spans += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text)]
+        spans += [(m.start(), 0, m.end()) for m in _EMAIL.finditer(text) if m[1]]
     for m in _IP.finditer(text):
-        if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
+        if m[1] and all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         digits = _NOT_DIGITS.sub("", m[0])

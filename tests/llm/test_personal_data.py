@@ -1,6 +1,10 @@
+import re
+import time
 from itertools import product
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from checkpost.llm import personal_data as pii
 
@@ -17,6 +21,26 @@ def test_patterns():
     assert found("") == []
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text("a1.@-_+ 9é(\n", max_size=40))
+def test_matches_and_words_are_those_of_the_plain_patterns(text):
+    email = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
+    ip = r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"
+    spans = pii.pattern_spans(text)
+    assert [s for s in spans if s[1] == 0] == [(m.start(), 0, m.end()) for m in re.finditer(email, text)]
+    assert [s for s in spans if s[1] == 1] == [
+        (m.start(), 1, m.end()) for m in re.finditer(ip, text) if all(int(part) <= 255 for part in m[0].split("."))]
+    words = [(m.start(), m.end(), m[0]) for m in re.finditer(r"[^\x20\x09-\x0D]+", text) if re.search("[0-9@]", m[0])]
+    assert pii.labelled_words(text)[0] == words
+
+
+def test_a_million_characters_without_a_blank_take_seconds():
+    start = time.monotonic()
+    for part in ["a", "1", "文", "1.", "a@", "a1", "+1", "a."]:
+        pii.labelled_words("@ + " + part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 30
+
+
 def test_messages_are_exact_on_a_tree():
     pick = np.random.default_rng(4)
     nodes, edges, tables = pick.normal(size=(4, 3)), np.array([[0, 1], [1, 2], [1, 3]]), pick.normal(size=(3, 3, 3))
