@@ -35,6 +35,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         if name.endswith("_job"):
             found[name.removesuffix("_job")] = func
     found["refresh_dashboard"] = dashboard.refresh_dashboard_job
+    found["update_dashboard"] = dashboard.update_dashboard_job
     return dict(sorted(found.items()))
 
 

@@ -146,3 +146,10 @@ def cube_slice(cube: DataFrame, all_dims: list[str], dims: list[str]) -> DataFra
     """The rows of one dimension set, as :func:`aggregate` would give them."""
     gid = grouping_id_of(all_dims, dims)
     return cube.filter(F.col("grouping_id") == gid).select(*dims, *MEASURE_NAMES)
+
+
+def add_up(counts: DataFrame, dims: list[str]) -> DataFrame:
+    """One dimension set's counts over several groups of stops, as :func:`aggregate` over all of them would give."""
+    may_be_null = ("arrested_sum", "duration_tenths")
+    total = lambda name: F.sum(name) if name in may_be_null else F.coalesce(F.sum(name), F.lit(0).cast("long"))
+    return counts.groupBy(*dims).agg(*[total(name).alias(name) for name in MEASURE_NAMES])

@@ -163,3 +163,33 @@ def suspect_vehicle_alerts(
     return joined.withColumn("reasons", reasons).filter(F.size("reasons") > 0).select(
         "request_id", "logged_at", "country_name", vehicle_key("vehicle_number").alias("vehicle_key"),
         *[count(f"recent_{c}").alias(f"recent_{c}") for c in counts], F.array_join("reasons", ",").alias("reasons"))
+
+
+def repeat_stop_alerts(
+    stops: DataFrame, hours: int = 6, min_stops: int = 4, ignored_plates: Sequence[str] = PLACEHOLDER_PLATES
+) -> DataFrame:
+    """Stops of vehicles that had at least ``min_stops`` within less than ``hours``, up to and with that stop.
+
+    ``stops`` may be a stream, in any order. Each stop is kept with its vehicle's others of the same and
+    the next slot of ``hours``, so what is kept for one plate is split by time.
+    """
+    span = hours * 3_600_000_000
+    slot = lambda at: F.floor(at / F.lit(span))
+    stop = F.struct(F.unix_micros("stopped_at").alias("at"), "stop_id", "post_id", "stopped_at")
+    keyed = identified_stops(stops, ignored_plates).select("vehicle_key", stop.alias("stop"))
+    slots = F.explode(F.array(slot(F.col("stop.at")), slot(F.col("stop.at")) + 1))
+    near = keyed.select("vehicle_key", slots.alias("slot"), "stop").groupBy("vehicle_key", "slot").agg(F.collect_set("stop").alias("near"))
+    near = near.filter(F.size("near") >= min_stops)
+    own = near.select("vehicle_key", "near", F.explode(F.filter("near", lambda s: slot(s["at"]) == F.col("slot"))).alias("stop"))
+    recent = F.filter("near", lambda s: (s["at"] <= F.col("stop.at")) & (s["at"] > F.col("stop.at") - span))
+    return own.withColumn("recent", recent).select(
+        "stop.stop_id", "stop.post_id", "stop.stopped_at", "vehicle_key", F.size("recent").cast("long").alias("recent_stops"),
+        F.size(F.array_distinct("recent.post_id")).cast("long").alias("recent_posts")).filter(F.col("recent_stops") >= min_stops)
+
+
+REPEAT_STOP_ALERTS_SQL = r"""
+WITH s AS (SELECT *, upper(regexp_replace(vehicle_number, '\s+', '', 'g')) AS vehicle_key FROM post_stops)
+SELECT a.stop_id, a.post_id, a.stopped_at, a.vehicle_key, count(*) AS recent_stops, count(DISTINCT b.post_id) AS recent_posts
+FROM s AS a JOIN s AS b ON a.vehicle_key = b.vehicle_key AND b.stopped_at <= a.stopped_at AND b.stopped_at > a.stopped_at - INTERVAL 6 HOUR
+WHERE a.vehicle_key NOT IN ('', 'TMP00XX0000', 'UNKNOWN') GROUP BY ALL HAVING count(*) >= 4
+"""

@@ -1,4 +1,4 @@
-"""Recompute and store every dashboard figure from the ledger in one pass.
+"""Compute and store every dashboard figure from the ledger in one pass, and keep the figures up to date.
 
 The dashboard shows headline counts (overall and per country), two charts, the
 filter lookups, the twenty reports, a few further breakdowns and the
@@ -12,23 +12,34 @@ slice, which partition pruning reads alone. The two prediction lookups need
 the most common value per cohort; they are finished from counts per
 (cohort, value), which the same pass computes.
 
-Every figure is written as its own table under one run folder; the refresh
-returns a manifest (figure, path, rows). Figures are finished as concurrent
-Spark jobs since each reads only a small slice.
+All counts are sums, so new stops are counted alone and added to what is stored: an update never reads
+the ledger again. A dashboard folder holds
+
+* ``counts``: a count cube per update, the first of which is the refresh;
+* ``added``: the submissions that each later update counted;
+* ``updates``: the updates that are whole. Counts of an update that broke off are in no figure;
+* ``figures``: a set of tables for each state of the dashboard, and ``manifests``, which names them.
+
+Updates of one dashboard must not run at the same time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from checkpost.operators import breakdowns, lookups, metrics, prediction, reports
-from checkpost.operators.measures import cube_slice, grouping_sets
+from checkpost.operators.ledger import CENTRAL_LEDGER_SQL, LEDGER_SCHEMA, as_stops, not_yet_in
+from checkpost.operators.measures import add_up, cube_slice, grouping_sets
+from checkpost.schema import LEDGER_SCHEMA as STOPS_SCHEMA
+from checkpost.schema import SUBMISSION_COLUMNS
 from checkpost.session import new_table_path
-from checkpost.sources import read_ledger
+from checkpost.sources import read_ledger, read_submissions
 
 # Figures finished from grouped counts: name -> (dimensions, finisher).
 COUNT_FIGURES: dict[str, tuple[list[str], Callable[[DataFrame], DataFrame]]] = {
@@ -76,13 +87,8 @@ MODE_FIGURES: dict[str, tuple[list[str], list[str], Callable[[DataFrame, DataFra
     "gender_modes": (["gender_key", "stop_outcome"], ["gender_key", "violation"], prediction.gender_modes_of),
 }
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("figure", T.StringType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("rows", T.LongType()),
-    ]
-)
+_UPDATES = "update_id string"
+_MANIFESTS = "updates int, figure string, path string, rows long"
 
 
 def count_sets() -> list[list[str]]:
@@ -100,38 +106,126 @@ def store_count_cube(stops: DataFrame, path: str) -> tuple[DataFrame, list[str]]
     """Compute the counts of every set in one pass, store them by grouping id, read them back."""
     cube, all_dims = grouping_sets(stops, count_sets())
     cube.write.mode("errorifexists").partitionBy("grouping_id").parquet(path)
-    return stops.sparkSession.read.parquet(path), all_dims
+    return stops.sparkSession.read.schema(cube.schema).parquet(path), all_dims
+
+
+def figures_from_cube(cube: DataFrame, all_dims: list[str], parts: int = 1) -> dict[str, DataFrame]:
+    """Every figure, finished from its slices of a stored cube, or of ``parts`` cubes over different stops."""
 
+    def counts(dims: list[str]) -> DataFrame:
+        rows = cube_slice(cube, all_dims, dims)
+        return add_up(rows, dims) if parts > 1 or not dims else rows  # without dimensions there is a row even for no stops
 
-def figures_from_cube(cube: DataFrame, all_dims: list[str]) -> dict[str, DataFrame]:
-    """Every figure, finished from its slices of a stored cube."""
-    figures = {
-        name: finish(cube_slice(cube, all_dims, dims)) for name, (dims, finish) in COUNT_FIGURES.items()
-    }
+    figures = {name: finish(counts(dims)) for name, (dims, finish) in COUNT_FIGURES.items()}
     for name, (outcome_dims, violation_dims, finish) in MODE_FIGURES.items():
-        figures[name] = finish(
-            cube_slice(cube, all_dims, outcome_dims), cube_slice(cube, all_dims, violation_dims)
-        )
+        figures[name] = finish(counts(outcome_dims), counts(violation_dims))
     return figures
 
 
-def refresh_dashboard(stops: DataFrame, run_path: str, parallelism: int = 8) -> DataFrame:
-    """Compute and store every figure under ``run_path``; return the manifest."""
-    spark = stops.sparkSession
-    cube, all_dims = store_count_cube(stops, f"{run_path}/_counts")
-    figures = figures_from_cube(cube, all_dims)
+def _append(rows: list[tuple], schema: str, spark: SparkSession, path: str) -> None:
+    """Add rows to a small log in one file, so that they appear all at once."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def _count(stops: DataFrame, path: str, update_id: str) -> None:
+    """Count ``stops`` into the dashboard at ``path``."""
+    store_count_cube(stops, f"{path}/counts/update_id={update_id}")
+    _append([(update_id,)], _UPDATES, stops.sparkSession, f"{path}/updates")
+
 
-    def store(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+def _whole_updates(spark: SparkSession, path: str) -> list[str]:
+    return [row.update_id for row in spark.read.schema(_UPDATES).parquet(f"{path}/updates").collect()]
+
+
+def _store_figures(spark: SparkSession, path: str, parallelism: int) -> None:
+    """Finish every figure from the counts of all whole updates, unless that is done."""
+    updates = _whole_updates(spark, path)
+    manifests = spark.createDataFrame([], _MANIFESTS)
+    manifests.write.mode("ignore").parquet(f"{path}/manifests")
+    if not spark.read.schema(_MANIFESTS).parquet(f"{path}/manifests").filter(F.col("updates") == len(updates)).isEmpty():
+        return
+    cube, all_dims = grouping_sets(spark.createDataFrame([], STOPS_SCHEMA), count_sets())
+    schema = T.StructType([*cube.schema, T.StructField("update_id", T.StringType())])
+    stored = spark.read.schema(schema).parquet(f"{path}/counts").filter(F.col("update_id").isin(updates))
+    folder = f"{path}/figures/{uuid.uuid4().hex}"
+
+    def store(item: tuple[str, DataFrame]) -> tuple[int, str, str, int]:
         name, figure = item
-        path = f"{run_path}/{name}"
-        figure.write.mode("errorifexists").parquet(path)
-        return name, path, spark.read.parquet(path).count()
+        figure.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return len(updates), name, f"{folder}/{name}", spark.read.schema(figure.schema).parquet(f"{folder}/{name}").count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        manifest = list(pool.map(store, figures.items()))
-    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+        rows = list(pool.map(store, figures_from_cube(stored, all_dims, len(updates)).items()))
+    _append(rows, _MANIFESTS, spark, f"{path}/manifests")
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The current tables of the dashboard at ``path``: figure, path and number of rows."""
+    manifests = spark.read.schema(_MANIFESTS).parquet(f"{path}/manifests")
+    newest = manifests.agg(F.max("updates")).first()[0]
+    return manifests.filter(F.col("updates") == newest).select("figure", "path", "rows")
+
+
+def refresh_dashboard(stops: DataFrame, path: str, parallelism: int = 8) -> DataFrame:
+    """Compute and store every figure of ``stops`` in a new dashboard at ``path``; return the manifest."""
+    _count(stops, path, uuid.uuid4().hex)
+    _store_figures(stops.sparkSession, path, parallelism)
+    return read_manifest(stops.sparkSession, path)
+
+
+def update_dashboard(submissions: DataFrame, path: str, parallelism: int = 8) -> DataFrame:
+    """Add newly logged stops to the dashboard at ``path`` and return the manifest.
+
+    Every figure then equals a refresh over old and new stops together. A submission counts once, however
+    often it is delivered; those without a request_id can't be told apart and are left out. After
+    a failure, run the update again.
+    """
+    spark, update_id = submissions.sparkSession, uuid.uuid4().hex
+    schema = T.StructType([*LEDGER_SCHEMA, T.StructField("update_id", T.StringType())])
+    nothing = spark.createDataFrame([], schema)
+    nothing.write.mode("ignore").partitionBy("update_id", "logged_date").parquet(f"{path}/added")
+    added = spark.read.schema(schema).parquet(f"{path}/added").filter(F.col("update_id").isin(_whole_updates(spark, path)))
+    fresh = not_yet_in(added, submissions.select(*SUBMISSION_COLUMNS).filter("request_id is not null"))
+    # stored first, so that exactly these stops are counted even if more arrive meanwhile
+    fresh.withColumn("update_id", F.lit(update_id)).write.mode("append").partitionBy("update_id", "logged_date").parquet(f"{path}/added")
+    stored = spark.read.schema(schema).parquet(f"{path}/added").filter(F.col("update_id") == update_id)
+    if not stored.isEmpty():
+        _count(as_stops(stored), path, update_id)
+    _store_figures(spark, path, parallelism)
+    return read_manifest(spark, path)
+
+
+def headline_and_charts(manifest: DataFrame) -> DataFrame:
+    """The headline counts and both charts of stored figures, one row per figure and label."""
+    spark = manifest.sparkSession
+    paths = {row.figure: row.path for row in manifest.collect()}
+    headline = spark.read.parquet(paths["headline_metrics"])
+    rows = headline.unpivot([], headline.columns, "figure", "value").select("figure", F.lit(None).cast("string").alias("label"), "value")
+    for table, column in [("violation_counts", "violation"), ("gender_counts", "driver_gender")]:
+        label, count = (chart := spark.read.parquet(paths[table])).columns
+        rows = rows.union(chart.select(F.lit(column), label, count))
+    return rows
+
+
+HEADLINE_AND_CHARTS_SQL = f"""
+WITH stops AS (SELECT * FROM ({CENTRAL_LEDGER_SQL}))
+SELECT 'total_stops' AS figure, NULL AS label, count(*) AS value FROM stops
+UNION ALL SELECT 'total_arrests', NULL, count(*) FILTER (lower(stop_outcome) LIKE '%arrest%') FROM stops
+UNION ALL SELECT 'total_warnings', NULL, count(*) FILTER (lower(stop_outcome) LIKE '%warning%') FROM stops
+UNION ALL SELECT 'drug_related_stops', NULL, count(*) FILTER (drugs_related_stop) FROM stops
+UNION ALL SELECT 'violation', violation, count(*) FROM stops WHERE violation IS NOT NULL GROUP BY violation
+UNION ALL SELECT 'driver_gender', driver_gender, count(*) FROM stops WHERE driver_gender IS NOT NULL GROUP BY driver_gender
+"""
 
 
 def refresh_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh every figure from the folder's ledger into a new run folder."""
+    """Refresh every figure from the folder's ledger into a new dashboard."""
     return refresh_dashboard(read_ledger(spark, tables_dir), new_table_path(spark, "dashboard"))
+
+
+def update_dashboard_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Add the folder's submissions to the dashboard at ``path``, or to a new one of the folder's ledger."""
+    if path is None:
+        path = new_table_path(spark, "dashboard")
+        refresh_dashboard(read_ledger(spark, tables_dir), path)
+    return headline_and_charts(update_dashboard(read_submissions(spark, tables_dir), path))

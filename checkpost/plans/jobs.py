@@ -19,6 +19,7 @@ from checkpost.operators import (
     breakdowns,
     cleaning,
     history,
+    labels,
     learning,
     ledger,
     lookups,
@@ -29,6 +30,7 @@ from checkpost.operators import (
     prediction,
     quality,
     reports,
+    routes,
     vehicles,
 )
 from checkpost.session import new_table_path
@@ -269,6 +271,11 @@ def dedupe_stop_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.write_deduped_ledger(_stops(spark, tables_dir), new_table_path(spark, "deduped_ledger"))
 
 
+def unify_ledger_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the ledger with one spelling per label as a new table and return it."""
+    return _stored(labels.unify_labels(_stops(spark, tables_dir)), "unified_ledger")
+
+
 # ---------------------------------------------------------------- vehicles
 
 
@@ -397,6 +404,10 @@ def mistyped_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plates.mistyped_plates(_stops(spark, tables_dir))
 
 
+def cloned_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.cloned_plates(scan_table(spark, tables_dir, POST_STOPS_TABLE))
+
+
 def officer_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.officer_shifts(scan_table(spark, tables_dir, POST_STOPS_TABLE))
 

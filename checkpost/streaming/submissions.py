@@ -23,6 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from checkpost.functions import CLOCK_PATTERN, exactly_one, vehicle_key
 from checkpost.operators import posts, prediction
@@ -167,10 +168,19 @@ def _write_epoch(batch: DataFrame, epoch_id: int, output_path: str) -> None:
     done.coalesce(1).write.mode("append").parquet(f"{output_path}/commits")
 
 
+def _prepare(spark: SparkSession, schema: StructType, output_path: str) -> None:
+    """Make the tables that :func:`_write_epoch` adds to, so that a stream without rows can be read too."""
+    versions = StructType([*schema, StructField("epoch", LongType()), StructField("attempt", StringType())])
+    spark.createDataFrame([], versions).write.mode("ignore").parquet(f"{output_path}/schema")
+    spark.createDataFrame([], versions).write.mode("ignore").partitionBy("epoch", "attempt").parquet(f"{output_path}/results")
+    spark.createDataFrame([], "epoch long, attempt string").write.mode("ignore").parquet(f"{output_path}/commits")
+
+
 def _committed(spark: SparkSession, output_path: str) -> DataFrame:
     """Rows of all whole results with their epoch; of an epoch written twice, one copy."""
     commits = spark.read.parquet(f"{output_path}/commits").groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-    return spark.read.parquet(f"{output_path}/results").join(commits, ["epoch", "attempt"]).drop("attempt")
+    schema = spark.read.parquet(f"{output_path}/schema").schema
+    return spark.read.schema(schema).parquet(f"{output_path}/results").join(commits, ["epoch", "attempt"]).drop("attempt")
 
 
 def read_latest_epoch(spark: SparkSession, output_path: str) -> DataFrame:
@@ -193,6 +203,7 @@ def read_latest_versions(spark: SparkSession, output_path: str, keys: list[str])
 def _start_totals(
     result: DataFrame, mode: str, output_path: str, checkpoint_path: str, available_now: bool
 ) -> StreamingQuery:
+    _prepare(result.sparkSession, result.schema, output_path)
     writer = (
         result.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_path)
@@ -307,6 +318,22 @@ def start_flagged_vehicle_alerts(
     return _start(alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).option("path", output_path), available_now)
 
 
+
+
+def start_repeat_stop_alerts(
+    post_stops: DataFrame, output_path: str, checkpoint_path: str, hours: int = 6, min_stops: int = 4, available_now: bool = True
+) -> StreamingQuery:
+    """Write an alert as soon as a vehicle has ``min_stops`` within ``hours``.
+
+    A stop that arrives late adds to the alerts after it, whose newest version counts.
+    """
+    return _start_totals(posts.repeat_stop_alerts(post_stops, hours, min_stops), "update", output_path, checkpoint_path, available_now)
+
+
+def read_repeat_stop_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    return read_latest_versions(spark, output_path, ["stop_id"])
+
+
 # ---------------------------------------------------------------- jobs over a folder of tables
 #
 # A job given an ``output_path`` that an earlier run used goes on from that run's checkpoint beside it.
@@ -357,11 +384,24 @@ def stream_live_metrics_job(spark: SparkSession, tables_dir: str, output_path: s
     return read_latest_epoch(spark, out)
 
 
+def _post_stop_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    schema = scan_table(spark, tables_dir, POST_STOPS_TABLE).schema
+    return spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{POST_STOPS_TABLE}.parque[t]")
+
+
+def stream_repeat_stop_alerts_job(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, hours: int = 6, min_stops: int = 4
+) -> DataFrame:
+    """Stream the folder's check-post stops; return alerts on vehicles stopped unusually often."""
+    out = output_path or new_table_path(spark, "repeat_stop_alerts")
+    _run(start_repeat_stop_alerts(_post_stop_stream(spark, tables_dir), out, out + "_checkpoint", hours, min_stops))
+    return read_repeat_stop_alerts(spark, out)
+
+
 def stream_flagged_vehicle_alerts_job(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Stream the folder's check-post stops past the flagged vehicles; return the alerts."""
     out = output_path or new_table_path(spark, "flagged_vehicle_alerts")
-    schema = scan_table(spark, tables_dir, POST_STOPS_TABLE).schema
-    stops = spark.readStream.schema(schema).parquet(f"{tables_dir.rstrip('/')}/{POST_STOPS_TABLE}.parque[t]")
+    stops = _post_stop_stream(spark, tables_dir)
     flags = scan_table(spark, tables_dir, FLAGS_TABLE)
     _run(start_flagged_vehicle_alerts(stops, flags, out, out + "_checkpoint"))
     return spark.read.schema(posts.flagged_vehicle_alerts(stops, flags).schema).parquet(out)

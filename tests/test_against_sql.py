@@ -13,6 +13,7 @@ from checkpost.operators import (
     assessment,
     breakdowns,
     cleaning,
+    labels,
     ledger,
     lookups,
     metrics,
@@ -23,12 +24,15 @@ from checkpost.operators import (
     reports,
     vehicles,
 )
-from checkpost.plans import jobs
+from checkpost.plans import dashboard, jobs
 from checkpost.streaming import submissions as streams
 
 from .conftest import assert_same_rows, duck
 
 CASES = {
+    "update_dashboard": (dashboard.update_dashboard_job, dashboard.HEADLINE_AND_CHARTS_SQL),
+    "unify_ledger_labels": (jobs.unify_ledger_labels, labels.UNIFIED_LEDGER_SQL),
+    "stream_repeat_stop_alerts": (streams.stream_repeat_stop_alerts_job, posts.REPEAT_STOP_ALERTS_SQL),
     "top_drug_vehicles": (jobs.top_drug_vehicles, reports.TOP_DRUG_VEHICLES_SQL),
     "vehicle_cardinality": (jobs.vehicle_cardinality, reports.VEHICLE_CARDINALITY_SQL),
     "arrest_rate_by_age": (jobs.arrest_rate_by_age, reports.ARREST_RATE_BY_AGE_SQL),

@@ -35,3 +35,9 @@ def test_many_gender_texts_train(spark):
     stops = spark.createDataFrame(rows, "gender string, age int, search_flag int, drug_flag int, label_text string")
     model = learning.fit_model(learning.weighted(stops))
     assert learning.predict(model, stops).filter("predicted_value is null").count() == 0
+
+
+def test_no_history_gives_no_label(spark, sf001, tmp_path):
+    submissions = read_submissions(spark, sf001)
+    got = learning.learned_predictions_job(read_ledger(spark, sf001).filter("false"), submissions, "violation", str(tmp_path / "model"))
+    assert got.filter("predicted_value is null").count() == submissions.select("request_id").distinct().count()

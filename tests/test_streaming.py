@@ -12,10 +12,10 @@ import datetime
 
 from pyspark.sql import functions as F
 
-from checkpost.operators import prediction
+from checkpost.operators import posts, prediction
 from checkpost.operators.ledger import merge_submissions, read_submission_ledger
 from checkpost.plans import jobs
-from checkpost.sources import read_ledger, read_submissions
+from checkpost.sources import read_ledger, read_submissions, scan_table
 from checkpost.streaming import submissions as streams
 
 from .conftest import assert_same_rows
@@ -151,3 +151,29 @@ def test_flag_alerts_go_on_after_a_restart(spark, tmp_path):
             stream = spark.readStream.schema(schema).parquet(source)
             streams.start_flagged_vehicle_alerts(stream, flags, out, out + "_checkpoint").awaitTermination()
         assert sorted(r.stop_id for r in spark.read.parquet(out).collect()) == list(range(1, wave + 1))
+
+
+def test_repeat_stop_alerts_take_stops_in_any_order_and_restart(spark, sf001, tmp_path):
+    stops = scan_table(spark, sf001, "post_stops")
+    out, checkpoint = str(tmp_path / "alerts"), str(tmp_path / "ckpt")
+    waves = [stops.filter("stop_id % 2 = 1"), stops.filter("stop_id % 2 = 0").unionByName(stops.limit(500))]
+    _deliver_and_run(spark, waves, str(tmp_path / "src"), lambda stream: streams.start_repeat_stop_alerts(stream, out, checkpoint))
+    want = posts.repeat_stop_alerts(stops).toPandas()
+    assert len(want) > 0
+    assert_same_rows(streams.read_repeat_stop_alerts(spark, out).toPandas(), want)
+
+
+def test_repeat_stops_at_the_limits(spark):
+    # Invented stops: the first is exactly six hours before the fourth, and two are at the same instant.
+    at = lambda hours: datetime.datetime(2012, 3, 1) + datetime.timedelta(hours=hours)
+    rows = [(1, 7, at(5), "ab 1"), (2, 7, at(6), "AB1"), (3, 8, at(10), "AB 1"), (4, 8, at(11), "AB 1"), (5, 9, at(11), " AB1"), (6, 9, at(11), None)]
+    stops = spark.createDataFrame(rows, "stop_id long, post_id long, stopped_at timestamp, vehicle_number string")
+    got = {r.stop_id: (r.recent_stops, r.recent_posts) for r in posts.repeat_stop_alerts(stops).collect()}
+    assert got == {4: (4, 3), 5: (4, 3)}
+
+
+def test_counts_of_a_stream_without_rows(spark, sf001, tmp_path):
+    nothing = read_submissions(spark, sf001).filter("false")
+    out = str(tmp_path / "counts")
+    _deliver_and_run(spark, [nothing], str(tmp_path / "src"), lambda stream: streams.start_submission_counts(stream, out, str(tmp_path / "c")))
+    assert streams.read_submission_counts(spark, out).count() == 0
