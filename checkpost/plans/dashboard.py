@@ -167,8 +167,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def refresh_dashboard(stops: DataFrame, path: str, parallelism: int = 8) -> DataFrame:
-    """Compute and store every figure of ``stops`` in a new dashboard at ``path``; return the manifest."""
-    _count(stops, path, uuid.uuid4().hex)
+    """Compute and store every figure of ``stops`` in a new dashboard at ``path``; return the manifest.
+
+    A folder that holds a dashboard, or one that was begun, is refused.
+    """
+    _count(stops, path, "refresh")
     _store_figures(stops.sparkSession, path, parallelism)
     return read_manifest(stops.sparkSession, path)
 
@@ -218,9 +221,9 @@ UNION ALL SELECT 'driver_gender', driver_gender, count(*) FROM stops WHERE drive
 """
 
 
-def refresh_dashboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh every figure from the folder's ledger into a new dashboard."""
-    return refresh_dashboard(read_ledger(spark, tables_dir), new_table_path(spark, "dashboard"))
+def refresh_dashboard_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Store every figure of the folder's ledger in a new dashboard, at ``path`` if given."""
+    return refresh_dashboard(read_ledger(spark, tables_dir), path or new_table_path(spark, "dashboard"))
 
 
 def update_dashboard_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

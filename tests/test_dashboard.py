@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql.utils import AnalysisException
 
 from checkpost.operators import breakdowns, lookups, metrics, prediction, reports
 from checkpost.operators.ledger import as_stops
@@ -81,5 +82,7 @@ def test_empty_ledger(spark, odd, tmp_path):
     nothing = spark.createDataFrame([], LEDGER_SCHEMA)
     manifest = dashboard.refresh_dashboard(nothing, str(tmp_path / "empty"))
     assert len(manifest.collect()) == len(STANDALONE)
+    with pytest.raises(AnalysisException):  # counting into it again would double its stops
+        dashboard.refresh_dashboard(nothing, str(tmp_path / "empty"))
     assert [tuple(r) for r in dashboard.headline_and_charts(manifest).select("value").collect()] == [(0,)] * 4
     assert dashboard.update_dashboard(read_submissions(spark, odd).filter("false"), str(tmp_path / "empty")).count() == len(STANDALONE)
