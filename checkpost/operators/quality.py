@@ -40,11 +40,7 @@ def count_copies(stops: DataFrame) -> DataFrame:
 
 def find_repeated_stops(stops: DataFrame) -> DataFrame:
     """One row per set of copies with at least two members, with ``copies``."""
-    return (
-        stops.groupBy(*LEDGER_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .filter(F.col("copies") >= 2)
-    )
+    return count_copies(stops).filter(F.col("copies") >= 2)
 
 
 FIND_REPEATED_STOPS_SQL = f"""
