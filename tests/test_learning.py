@@ -41,3 +41,12 @@ def test_no_history_gives_no_label(spark, sf001, tmp_path):
     submissions = read_submissions(spark, sf001)
     got = learning.learned_predictions_job(read_ledger(spark, sf001).filter("false"), submissions, "violation", str(tmp_path / "model"))
     assert got.filter("predicted_value is null").count() == submissions.select("request_id").distinct().count()
+
+
+def test_rare_labels_share_classes_and_can_still_be_predicted(spark):
+    # Made-up rows: 1,500 labels seen once at age 30, and one seen three times by drivers of 60.
+    rows = [("M", 30, 0, 0, f"rare {i}") for i in range(1500)] + [("M", 60, 0, 0, "zebra")] * 3 + [("M", 60, 0, 0, "ant")] * 2
+    stops = spark.createDataFrame(rows, "gender string, age int, search_flag int, drug_flag int, label_text string")
+    model = learning.fit_model(learning.weighted(stops))
+    assert model.stages[2].numClasses <= learning.TREE_CLASSES + learning.SHARED_CLASSES
+    assert {r.predicted_value for r in learning.predict(model, stops.filter("age = 60")).collect()} == {"zebra"}
