@@ -39,3 +39,9 @@ def test_clone_is_found_over_several_posts(spark):
     found = routes.cloned_plates(stops_of(spark, trips)).collect()
     assert [(r.vehicle_key, r.from_post_id, r.to_post_id, r.minutes, r.route_minutes) for r in found] == [("TWIN1", 1, 3, 40.0, 124.0)]
     assert routes.cloned_plates(stops_of(spark, trips).filter("false")).count() == 0
+
+
+def test_routes_are_not_sent_to_every_task(spark):
+    """There is a route per pair of posts, so their table grows with the stops."""
+    found = routes.cloned_plates(stops_of(spark, {f"CAR {i}": [(1, 0), (2, 60 + i)] for i in range(4)}))
+    assert "SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()
