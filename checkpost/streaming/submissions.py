@@ -160,6 +160,7 @@ def _write_epoch(batch: DataFrame, epoch_id: int, output_path: str) -> None:
     A crash in between leaves a folder that no reader looks at; the replayed
     batch writes another.
     """
+    _prepare(batch.sparkSession, batch.schema, output_path)
     attempt = uuid.uuid4().hex
     batch.withColumns({"epoch": F.lit(epoch_id), "attempt": F.lit(attempt)}).write.mode("append").partitionBy(
         "epoch", "attempt"
